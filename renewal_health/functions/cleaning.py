@@ -110,15 +110,25 @@ def date_or_default(c: Column | str, as_of: _dt.date) -> Column:
     return F.coalesce(read_date(c), F.lit(as_of))
 
 
+def _java_class(chars: str) -> str:
+    return "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in chars) + "]"
+
+
+# A delimiter run together with the white space around it.
+_DELIMITER_RUN = f"{_java_class(WHITE_SPACE)}*{PRODUCT_DELIMITERS}{_java_class(WHITE_SPACE)}*"
+
+
 def split_products(c: Column | str) -> Column:
     """Split delimited product text into a list, keeping order and repeats.
 
-    Null or blank text gives an empty list; parts are stripped and empty parts dropped.
+    Null or blank text gives an empty list; parts are stripped of white space and
+    empty parts dropped. Built from regex and array functions without lambdas, so it
+    stays inside whole-stage code generation.
     """
-    c = _col(c)
-    parts = F.transform(F.split(c, PRODUCT_DELIMITERS), strip_text)
-    return F.when(is_blank(c), F.array().cast("array<string>")).otherwise(
-        F.filter(parts, lambda p: p != ""))
+    t = strip_text(c)
+    parts = F.split(F.regexp_replace(t, _DELIMITER_RUN, ","), PRODUCT_DELIMITERS)
+    return F.when(t.isNull(), F.array().cast("array<string>")).otherwise(
+        F.array_remove(parts, ""))
 
 
 def customer_key(c: Column | str, position: Column | str) -> Column:

@@ -12,6 +12,7 @@ from renewal_health.operators.history import build_history, latest_date, select_
 from renewal_health.operators.lines import featured_lines
 from renewal_health.operators.store import stored_history
 from renewal_health.sources.extracts import apply_mapping, read_table, spread
+from renewal_health.session import new_work_path
 from renewal_health.sources.headers import match_headers
 
 # Run date of the stored extracts: lines whose snapshot date is missing or unreadable
@@ -41,7 +42,8 @@ def main_history(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_DATE)
     """Scored history of the main extract, written once per session and read back."""
     return stored_history(
         spark, table_path(data_dir, MAIN_EXTRACT), as_of, "main",
-        lambda: build_history(main_extract_text(spark, data_dir).drop("extracted_at"), as_of))
+        lambda: build_history(main_extract_text(spark, data_dir).drop("extracted_at"), as_of,
+                              stage_path=new_work_path(spark, "merged")))
 
 
 def default_pool(spark: SparkSession, data_dir: str,

@@ -38,7 +38,7 @@ HISTORY_SCHEMA = (
 
 
 def _sorted_union(sets: str) -> Column:
-    return F.array_sort(F.array_distinct(F.flatten(F.col(sets))))
+    return F.sort_array(F.array_distinct(F.flatten(F.col(sets))))
 
 
 def merge_lines(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -92,28 +92,27 @@ def resolve_merge(merged: DataFrame, collapse: Column) -> DataFrame:
 
 
 def collapse_keys(lines: DataFrame, scope: tuple[str, ...] = (),
-                  collapse: str = "auto") -> DataFrame:
+                  collapse: str = "auto", stage_path: str | None = None) -> DataFrame:
     """Merge featured lines into one row per key.
 
     collapse='auto' merges every key of a source as soon as any key of that source
     repeats (otherwise lists keep their order and repeats); 'always' merges
-    regardless. Without scope the check is one small action that reads only the
-    key columns; with scope it is a per-source flag joined back on the scope columns.
+    regardless. With stage_path the aggregate is written there and read back, which
+    cuts the lineage: the repeat check and the tier ranking then read the written
+    keys instead of re-cleaning the extract.
     """
     merged = merge_lines(lines, scope)
+    if stage_path is not None:
+        merged.write.mode("overwrite").parquet(stage_path)
+        merged = lines.sparkSession.read.parquet(stage_path)
     if collapse == "always":
         return resolve_merge(merged, F.lit(True))
     if scope:
         flags = merged.groupBy(*scope).agg((F.max("_lines") > 1).alias("_collapse"))
         return resolve_merge(merged.join(flags, list(scope), "left"),
                              F.col("_collapse")).drop("_collapse")
-    return resolve_merge(merged, F.lit(has_repeated_key(lines)))
-
-
-def has_repeated_key(lines: DataFrame, scope: tuple[str, ...] = ()) -> bool:
-    """Whether any (scope..., customer_id, data_date) key occurs on two lines."""
-    counts = lines.groupBy(*scope, *KEY).agg(F.count(F.lit(1)).alias("_n"))
-    return not counts.filter(F.col("_n") > 1).isEmpty()
+    repeated = not merged.filter(F.col("_lines") > 1).isEmpty()
+    return resolve_merge(merged, F.lit(repeated))
 
 
 def score_history(merged: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -123,10 +122,14 @@ def score_history(merged: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
 
 
 def build_history(text: DataFrame, as_of: _dt.date, scope: tuple[str, ...] = (),
-                  collapse: str = "auto") -> DataFrame:
-    """Canonical text lines -> scored history (clean, features, merge, tier, risk)."""
+                  collapse: str = "auto", stage_path: str | None = None) -> DataFrame:
+    """Canonical text lines -> scored history (clean, features, merge, tier, risk).
+
+    stage_path (a fresh folder in shared storage) is where the merged keys are
+    written once; see collapse_keys.
+    """
     lines = featured_lines(text, as_of, keep=scope)
-    return score_history(collapse_keys(lines, scope, collapse), scope)
+    return score_history(collapse_keys(lines, scope, collapse, stage_path), scope)
 
 
 def write_history(history: DataFrame, path: str) -> None:

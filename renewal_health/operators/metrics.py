@@ -29,29 +29,39 @@ def _count_if(cond: Column) -> Column:
 # ----------------------------------------------------------------------------
 # Headline numbers
 
-def summary_columns() -> list[Column]:
+def summary_columns(cond: Column | None = None, prefix: str = "") -> list[Column]:
+    """Aggregates of pool_summary over the rows where cond holds (all rows if None).
+
+    Conditional aggregates let one pass summarise several pools (dates, windows).
+    """
+    c = F.lit(True) if cond is None else cond
     return [
-        F.count(F.lit(1)).alias("customers"),
-        _count_if(is_at_risk("risk_level")).alias("high_risk"),
-        _count_if(F.col("risk_level") == RISK_UPSELL).alias("upsell"),
-        F.coalesce(round_half_even(F.avg("coverage"), 3), F.lit(0.0)).alias("avg_coverage"),
+        _count_if(c).alias(f"{prefix}customers"),
+        _count_if(c & is_at_risk("risk_level")).alias(f"{prefix}high_risk"),
+        _count_if(c & (F.col("risk_level") == RISK_UPSELL)).alias(f"{prefix}upsell"),
+        F.coalesce(round_half_even(F.avg(F.when(c, F.col("coverage"))), 3),
+                   F.lit(0.0)).alias(f"{prefix}avg_coverage"),
     ]
 
 
-def pool_summary(pool: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def pool_summary(pool: DataFrame, by: tuple[str, ...] = (),
+                 cond: Column | None = None) -> DataFrame:
     """customers, high_risk, upsell, avg_coverage (half-even, 3 places); zeros if empty."""
     if by:
-        return pool.groupBy(*by).agg(*summary_columns())
-    return pool.agg(*summary_columns())
+        return pool.groupBy(*by).agg(*summary_columns(cond))
+    return pool.agg(*summary_columns(cond))
 
 
-def risk_distribution(pool: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def risk_distribution(pool: DataFrame, by: tuple[str, ...] = (),
+                      cond: Column | None = None) -> DataFrame:
     """Five rows per group in fixed order (position, risk_level, customers), zeros included.
 
     One aggregation with a conditional count per level, unpivoted: no label table and
-    no join.
+    no join. With cond only rows where it holds are counted (every group still
+    gets its five rows).
     """
-    counts = [_count_if(F.col("risk_level") == lvl).alias(f"_r{i}")
+    c = F.lit(True) if cond is None else cond
+    counts = [_count_if(c & (F.col("risk_level") == lvl)).alias(f"_r{i}")
               for i, lvl in enumerate(RISK_LEVELS, start=1)]
     agg = pool.groupBy(*by).agg(*counts) if by else pool.agg(*counts)
     stacked = F.explode(F.array(*[
@@ -240,12 +250,16 @@ def pool_profile(snapshot: DataFrame) -> DataFrame:
 # Week-over-week comparison
 
 def summary_deltas(current: DataFrame, previous: DataFrame, keys: list[str]) -> DataFrame:
-    """Join two pool_summary tables on keys: prev_* values and delta_* = current - prev.
+    """Join two pool_summary tables on keys: prev_* values and delta_* = current - prev."""
+    prev = previous.select(*keys, *[F.col(m).alias(f"prev_{m}") for m in SUMMARY_METRICS])
+    return with_deltas(current.join(prev, keys, "inner"), keys)
+
+
+def with_deltas(j: DataFrame, keys: list[str]) -> DataFrame:
+    """From current and prev_* summary columns: prev_* and delta_* = current - prev.
 
     The averages are already rounded; the coverage delta is rounded half-even again.
     """
-    prev = previous.select(*keys, *[F.col(m).alias(f"prev_{m}") for m in SUMMARY_METRICS])
-    j = current.join(prev, keys, "inner")
     return j.select(
         *keys, *[f"prev_{m}" for m in SUMMARY_METRICS],
         (F.col("customers") - F.col("prev_customers")).alias("delta_customers"),

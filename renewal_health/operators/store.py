@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from renewal_health.operators.history import read_history, write_history
+from renewal_health.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, write_history
 from renewal_health.session import new_work_path
 
 _lock = threading.Lock()
@@ -21,9 +21,15 @@ _tables: dict[tuple, str] = {}
 
 
 def stored_history(spark: SparkSession, source: str, as_of: _dt.date, variant: str,
-                   build: Callable[[], DataFrame]) -> DataFrame:
+                   build: Callable[[], DataFrame], scope_schema: str = "") -> DataFrame:
     """The history built by `build` for (source, as_of, variant), written at most once
-    per application."""
+    per application. scope_schema declares leading scope columns (e.g. upload_id)."""
+    scope_cols = [c.split()[0] for c in scope_schema.split(",") if c.strip()]
+    schema = (scope_schema + ", " if scope_schema else "") + HISTORY_SCHEMA
+
+    def read_history(spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path).select(*scope_cols, *HISTORY_COLUMNS)
+
     key = (spark.sparkContext.applicationId, source, as_of.isoformat(), variant)
     with _lock:
         path = _tables.get(key)
