@@ -41,6 +41,15 @@ def _sorted_union(sets: str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.col(sets))))
 
 
+def exact_mean(c: str) -> Column:
+    """Mean of a double column that does not depend on the order of summation.
+
+    The values are summed as exact decimals, so any partitioning (or an incremental
+    rebuild of one date) gives the same double.
+    """
+    return F.sum(F.col(c).cast("decimal(38,18)")).cast("double") / F.count(F.col(c))
+
+
 def merge_lines(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One aggregation per key: everything the merge rule needs, in one shuffle.
 
@@ -63,9 +72,9 @@ def merge_lines(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
         F.max("max_success_day").alias("max_success_day"),
         F.min("renewal_days").alias("renewal_days"),
         F.max("annual_value").alias("annual_value"),
-        F.avg("coverage").alias("coverage"),
+        exact_mean("coverage").alias("coverage"),
         F.max("idle_high_value").alias("idle_high_value"),
-        F.avg("two_week_trend").alias("two_week_trend"),
+        exact_mean("two_week_trend").alias("two_week_trend"),
     )
     return agg.select(*scope, *KEY, "_lines",
                       *[F.col(f"_first.{f}").alias(f) for f in FIRST_LINE_FIELDS],
