@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewal_health.config import DEFAULT_RENEWAL_MAX, SEGMENT_FIELDS
+from renewal_health.config import DEFAULT_POOL, DEFAULT_RENEWAL_MAX, SEGMENT_FIELDS
 from renewal_health.jobs.common import default_pool, main_history, pool_and_previous
 from renewal_health.operators import history as H
 from renewal_health.operators import metrics as M
+from renewal_health.operators.history import build_history
+from renewal_health.sources.extracts import apply_mapping
+from renewal_health.sources.headers import match_headers
 
 
 def pool_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +178,16 @@ def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = current.join(earlier, ["customer_id", "previous_date"], "inner")
     return pairs.groupBy("data_date", "from_level", "to_level").agg(
         F.count(F.lit(1)).alias("customers"))
+
+
+def extract_industry_rollup(raw: DataFrame, position: str, as_of) -> DataFrame:
+    """Industry rollup of the default pool for any raw extract DataFrame.
+
+    Headers are matched to the canonical fields (week columns by their own names),
+    history is built with `as_of` as the run date, and the newest snapshot with the
+    90-day window is rolled up by industry.
+    """
+    text = apply_mapping(raw, match_headers(raw.columns, with_weeks=True), position)
+    history = build_history(text, as_of)
+    pool, _ = H.select_pool(history, DEFAULT_POOL)
+    return M.industry_rollup(pool)
