@@ -111,8 +111,12 @@ def _info(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "readable": bool(header) and len(data) > 0,
                 "mapping": {f: h for f, h in mapping.items() if h is not None},
             })
-        yield pd.DataFrame(rows, columns=["upload_id", "headers", "raw_rows", "readable",
-                                          "mapping"])
+        yield pd.DataFrame({
+            "upload_id": pd.Series([r["upload_id"] for r in rows], dtype="int64"),
+            "headers": pd.Series([r["headers"] for r in rows], dtype="object"),
+            "raw_rows": pd.Series([r["raw_rows"] for r in rows], dtype="int64"),
+            "readable": pd.Series([r["readable"] for r in rows], dtype="bool"),
+            "mapping": pd.Series([r["mapping"] for r in rows], dtype="object")})
 
 
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,8 +136,10 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for f in FIELDS:
                     i = src[f]
                     out[f].append(cells[i] if i is not None else None)
-        frame = pd.DataFrame(out)
-        yield frame.astype({"upload_id": "int64", "position": "int64"})
+        yield pd.DataFrame({
+            "upload_id": pd.Series(out["upload_id"], dtype="int64"),
+            "position": pd.Series(out["position"], dtype="int64"),
+            **{f: pd.Series(out[f], dtype="object") for f in FIELDS}})
 
 
 def _bodies(files: DataFrame) -> DataFrame:
