@@ -189,7 +189,7 @@ def approx_customers_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = text.select(C.customer_key("customer_id", "position").alias("customer_id"),
                        C.date_or_default("data_date", RUN_DATE).alias("data_date"))
     return keys.groupBy("data_date").agg(
-        F.approx_count_distinct("customer_id", 0.005).alias("customers"))
+        F.approx_count_distinct("customer_id", 0.01).alias("customers"))
 
 
 def approx_dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from renewal_health.config import TIER_HIGH, TIER_KEY, TIER_STANDARD
 
 # Range buckets per group; work per bucket shrinks with this, per-row cost grows.
 DEFAULT_BUCKETS = 128
+# Up to this many distinct (group, value) rows a plain window per group is used: no
+# task then sorts more than this many rows, however many lines share the values.
+SMALL_DISTINCT = 2_000_000
 
 
 def _bucket_of(order: str, edges: Column) -> Column:
@@ -57,15 +60,25 @@ def running_totals(df: DataFrame, groups: list[str], order: str, weight: str,
 def tier_cutoffs(rows: DataFrame, groups: list[str], value: str = "annual_value") -> DataFrame:
     """Per group, the largest values still inside the two lower tiers.
 
+    Few distinct values (the usual case: contract values are round amounts) are
+    ranked by a window per group over the tie counts; beyond SMALL_DISTINCT the
+    bucketed running totals take over, so no task ever sorts a whole large date.
+
     With ties sharing their mean rank, a value with t ties and c rows at or below it
     has percentile p = (2c - t + 1) / (2n). p <= 0.5 iff m <= n and p <= 0.8 iff
     5m <= 8n, where m = 2c - t + 1; m rises with the value, so each tier is a range.
     """
     counts = rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_ties"))
-    cum = running_totals(counts, groups, value, "_ties", out="_cum")
-    totals = counts.groupBy(*groups).agg(F.sum("_ties").alias("_n"))
+    if counts.limit(SMALL_DISTINCT + 1).count() <= SMALL_DISTINCT:
+        upto = Window.partitionBy(*groups).orderBy(value).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        cum = counts.withColumns({"_cum": F.sum("_ties").over(upto),
+                                  "_n": F.sum("_ties").over(Window.partitionBy(*groups))})
+    else:
+        cum = running_totals(counts, groups, value, "_ties", out="_cum").join(
+            counts.groupBy(*groups).agg(F.sum("_ties").alias("_n")), groups, "left")
     m = 2 * F.col("_cum") - F.col("_ties") + 1
-    return (cum.join(totals, groups, "left")
+    return (cum
             .groupBy(*groups)
             .agg(F.max(F.when(m <= F.col("_n"), F.col(value))).alias("_cut_standard"),
                  F.max(F.when(5 * m <= 8 * F.col("_n"), F.col(value))).alias("_cut_key")))
