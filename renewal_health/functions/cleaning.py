@@ -50,13 +50,22 @@ def label_or_missing(c: Column | str) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(NOT_PROVIDED)).otherwise(c)
 
 
+# Characters a plain decimal number may contain.
+_NUMBER_CHARS = "0123456789eE.+-"
+
+
 def parse_number(stripped: Column | str) -> Column:
     """Stripped text -> double when it is a plain decimal number, else null.
 
-    May be infinite for an overflowing exponent; see finite().
+    Equivalent to matching NUMBER_PATTERN and casting, but cheaper: text made only
+    of digits, '.', sign and exponent characters is cast, which rejects every
+    malformed arrangement of them; 'inf', 'nan', hex and 'd'/'f' suffixes, which
+    the cast would accept, contain other characters. May be infinite for an
+    overflowing exponent; see finite().
     """
     t = _col(stripped)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    only_number_chars = (F.translate(t, _NUMBER_CHARS, "") == "") & (t != "")
+    return F.when(only_number_chars, t.try_cast("double"))
 
 
 def finite(value: Column | str) -> Column:
