@@ -192,15 +192,31 @@ def approx_customers_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
         F.approx_count_distinct("customer_id", 0.01).alias("customers"))
 
 
+# Below this estimate a group's distinct values are counted exactly.
+EXACT_BELOW = 200
+
+
 def approx_dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct values of each segment dimension per history date."""
+    """Approximate distinct values of each segment dimension per history date.
+
+    A HyperLogLog sketch per (date, field) estimates every group; groups estimated
+    below EXACT_BELOW are then counted exactly from their distinct values, a bounded
+    amount of work, so small cardinalities are exact and large ones cost no shuffle
+    of their values.
+    """
     history = main_history(spark, data_dir)
     cells = history.select("data_date", F.explode(F.array(*[
         F.struct(F.lit(d).alias("field"), F.col(d).alias("value"))
-        for d in ("industry", "company_size", "renewal_type", "active_type")])).alias("c"))
-    return (cells.groupBy("data_date", "c.field")
-            .agg(F.approx_count_distinct("c.value", 0.01).alias("distinct_values"))
-            .select("data_date", "field", "distinct_values"))
+        for d in ("industry", "company_size", "renewal_type", "active_type")])).alias("c")
+    ).select("data_date", "c.field", "c.value")
+    approx = cells.groupBy("data_date", "field").agg(
+        F.approx_count_distinct("value", 0.01).alias("estimate"))
+    small = approx.filter(F.col("estimate") < EXACT_BELOW).select("data_date", "field")
+    exact = (cells.join(small, ["data_date", "field"], "left_semi")
+             .groupBy("data_date", "field").agg(F.count_distinct("value").alias("exact")))
+    return approx.join(exact, ["data_date", "field"], "left").select(
+        "data_date", "field",
+        F.coalesce("exact", "estimate").cast("bigint").alias("distinct_values"))
 
 
 def snapshot_batches(spark: SparkSession, data_dir: str) -> DataFrame:
