@@ -63,7 +63,3 @@ def pool_and_previous(spark: SparkSession, data_dir: str,
         row = history.filter(F.col("data_date") < F.lit(d)).agg(F.max("data_date")).first()
         prev = row[0] if row else None
     return history, pool, d, prev
-
-
-def newest(history: DataFrame):
-    return latest_date(history)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewal_health.config import FIELDS, WEEK_FIELDS
-from renewal_health.sources.headers import match_headers
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,12 +26,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def as_text(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Every column as text except those in keep (positions, batch timestamps)."""
-    return df.select(*[F.col(c) if c in keep else F.col(c).cast("string").alias(c)
-                       for c in df.columns])
-
-
 def _source(name: str | None) -> Column:
     if name is None:
         return F.lit(None).cast("string")
@@ -54,11 +47,3 @@ def apply_mapping(raw: DataFrame, mapping: dict[str, str | None], position: str,
         src = mapping.get(f)
         cols.append(_source(src if src in present else None).alias(f))
     return raw.select(*cols)
-
-
-def mapped_extract(spark: SparkSession, path: str, position: str,
-                   keep: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, str | None]]:
-    """Read an extract table, match its headers and project it onto the fields."""
-    raw = spread(spark.read.parquet(path))
-    mapping = match_headers(raw.columns, with_weeks=True)
-    return apply_mapping(raw, mapping, position, keep=keep), mapping

@@ -18,7 +18,6 @@ from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from renewal_health.sources.uploads import NULL_TOKENS, unique_headers
 
@@ -146,9 +145,3 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder))
     return files.select("path", "content").mapInPandas(_workbook_cells, WORKBOOK_CELL_SCHEMA)
-
-
-def workbook_rows(cells: DataFrame) -> DataFrame:
-    """One row per data line with a map column -> value (the raw extract rows)."""
-    return cells.groupBy("path", "line_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("cells"))
