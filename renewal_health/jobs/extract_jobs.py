@@ -34,6 +34,15 @@ def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, data_dir).select(*CLEAN_COLUMNS)
 
 
+# The customer key rule in plain SQL over the main extract (runs in Spark or DuckDB).
+CUSTOMER_KEY_SQL = """
+SELECT row_no,
+  CASE WHEN customer_id IS NULL OR customer_id = '' THEN 'ROW-' || CAST(row_no AS VARCHAR)
+       ELSE customer_id END AS customer_id
+FROM usage_extract
+"""
+
+
 def fill_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer key per line; a missing id becomes 'ROW-<row_no>'."""
     text = main_extract_text(spark, data_dir)

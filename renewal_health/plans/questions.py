@@ -88,3 +88,23 @@ def run_pool_sql(spark: SparkSession, pool: DataFrame, sql: str) -> DataFrame:
     """
     pool.createOrReplaceTempView(POOL_VIEW)
     return spark.sql(f"SELECT * FROM ({unfence(sql)}) AS answer")
+
+
+# Question routing in plain SQL over the stored questions (runs in Spark or DuckDB),
+# the same rule as route_questions.
+QUESTION_ROUTING_SQL = """
+SELECT question_id,
+  CASE
+    WHEN contains(question, '企业规模') OR contains(question, '公司规模')
+      OR contains(question, '规模') OR contains(question, '员工数') THEN 'company_size'
+    WHEN contains(question, '续约类型') OR contains(question, '续费类型')
+      OR contains(question, '续约') OR contains(question, '续费')
+      OR contains(question, '到期') OR contains(question, '临期') THEN 'renewal_type'
+    WHEN contains(question, '活跃类型') OR contains(question, '活跃度')
+      OR contains(question, '活跃') OR contains(question, '使用频率') THEN 'active_type'
+    ELSE 'industry'
+  END AS dimension,
+  CASE WHEN contains(question, '风险') OR contains(question, '高危') THEN 'risk'
+       ELSE 'overview' END AS template
+FROM sql_questions
+"""
