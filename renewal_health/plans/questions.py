@@ -19,13 +19,13 @@ from renewal_health.functions.scoring import round_half_up
 # The two answer templates, as Spark SQL over the pool view ({dim} is a dimension).
 RISK_TEMPLATE_SQL = (
     "SELECT {dim} AS dim_value, risk_level, COUNT(*) AS customers, "
-    "ROUND(CAST(AVG(coverage) AS DECIMAL(38,9)), 3) AS avg_coverage "
+    "CAST(ROUND(CAST(AVG(coverage) AS DECIMAL(38,9)), 3) AS DOUBLE) AS avg_coverage "
     "FROM customer_usage_summary WHERE risk_level IN ('高危流失','中危预警') "
     "GROUP BY 1, 2 ORDER BY customers DESC")
 OVERVIEW_TEMPLATE_SQL = (
     "SELECT {dim} AS dim_value, COUNT(*) AS customers, "
-    "ROUND(CAST(AVG(coverage) AS DECIMAL(38,9)), 3) AS avg_coverage, "
-    "ROUND(CAST(AVG(type_cnt) AS DECIMAL(38,9)), 2) AS avg_product_types "
+    "CAST(ROUND(CAST(AVG(coverage) AS DECIMAL(38,9)), 3) AS DOUBLE) AS avg_coverage, "
+    "CAST(ROUND(CAST(AVG(type_cnt) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_product_types "
     "FROM customer_usage_summary GROUP BY 1 ORDER BY customers DESC")
 
 _FENCE = re.compile(r"```(?:sql)?\s*(.*?)```", re.IGNORECASE | re.DOTALL)
