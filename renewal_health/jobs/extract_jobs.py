@@ -118,14 +118,13 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("lines") > 1))
 
 
-def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _lines(spark, data_dir).withColumnRenamed("row_no", "position")
-    return H.collapse_keys(lines)
-
-
 def collapse_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged row per (customer_id, data_date) with the fixed aggregate per column."""
-    return _merged(spark, data_dir).select(*H.MERGED_COLUMNS)
+    """One merged row per (customer_id, data_date) with the fixed aggregate per column.
+
+    These are the stored history's rows without the tier and risk columns, which the
+    history build adds after this same merge.
+    """
+    return main_history(spark, data_dir).select(*H.MERGED_COLUMNS)
 
 
 def product_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +135,19 @@ def product_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact value tier per merged row, ranked within its snapshot date."""
-    return with_value_tier(_merged(spark, data_dir), ["data_date"]).select(
-        "customer_id", "data_date", "value_tier")
+    """Exact value tier per merged row, ranked within its snapshot date.
+
+    Ranked afresh over the merged rows of the stored history (its own tier column is
+    not read), so the job exercises the ranking on its own.
+    """
+    merged = main_history(spark, data_dir).select(*H.MERGED_COLUMNS)
+    return with_value_tier(merged, ["data_date"]).select("customer_id", "data_date", "value_tier")
 
 
 def approx_value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value tier from approximate percentiles: no sort, two aggregation passes."""
-    return with_approx_value_tier(_merged(spark, data_dir), ["data_date"]).select(
+    merged = main_history(spark, data_dir).select(*H.MERGED_COLUMNS)
+    return with_approx_value_tier(merged, ["data_date"]).select(
         "customer_id", "data_date", "value_tier")
 
 
