@@ -142,8 +142,13 @@ def build_history(text: DataFrame, as_of: _dt.date, scope: tuple[str, ...] = (),
 
 
 def write_history(history: DataFrame, path: str) -> None:
-    """Write history partitioned by data_date, replacing only the dates it holds."""
-    (history.write.mode("overwrite")
+    """Write history partitioned by data_date, replacing only the dates it holds.
+
+    A rebalance on data_date lets adaptive execution size the write tasks: small
+    dates share a task (few files), a large date is split into advisory-size chunks
+    (no single task writes a whole date).
+    """
+    (history.hint("rebalance", "data_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("data_date").parquet(path))
 
