@@ -66,6 +66,22 @@ def coerce_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
                        *[C.number_or_zero(n).alias(n) for n in names])
 
 
+def fill_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four segment labels of each line, missing ones as 未提供."""
+    return _lines(spark, data_dir).select("row_no", "industry", "company_size", "ownership",
+                                          "city_tier")
+
+
+def product_type_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product kinds used per line: the supplied count, else the used-list length."""
+    return _lines(spark, data_dir).select("row_no", "type_cnt")
+
+
+def weekly_usage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight weekly use counts of each line as numbers (unreadable as 0)."""
+    return _lines(spark, data_dir).select("row_no", *[f"week_{i}" for i in range(1, 9)])
+
+
 def split_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both product texts of each line split into lists."""
     text = main_extract_text(spark, data_dir)
