@@ -112,7 +112,7 @@ def collapse_keys(lines: DataFrame, scope: tuple[str, ...] = (),
     """
     merged = merge_lines(lines, scope)
     if stage_path is not None:
-        merged.write.mode("overwrite").parquet(stage_path)
+        merged.write.mode("errorifexists").parquet(stage_path)
         merged = lines.sparkSession.read.parquet(stage_path)
     if collapse == "always":
         return resolve_merge(merged, F.lit(True))
@@ -134,8 +134,8 @@ def build_history(text: DataFrame, as_of: _dt.date, scope: tuple[str, ...] = (),
                   collapse: str = "auto", stage_path: str | None = None) -> DataFrame:
     """Canonical text lines -> scored history (clean, features, merge, tier, risk).
 
-    stage_path (a fresh folder in shared storage) is where the merged keys are
-    written once; see collapse_keys.
+    stage_path (a folder in shared storage that does not exist yet) is where the
+    merged keys are written once; see collapse_keys.
     """
     lines = featured_lines(text, as_of, keep=scope)
     return score_history(collapse_keys(lines, scope, collapse, stage_path), scope)
