@@ -50,26 +50,29 @@ def label_or_missing(c: Column | str) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(NOT_PROVIDED)).otherwise(c)
 
 
-# Characters a plain decimal number may contain.
-_NUMBER_CHARS = "0123456789eE.+-"
+# Letters the double cast accepts but a plain decimal number never contains: the
+# 'd'/'f' type suffixes and hexadecimal floats ('inf' and 'nan' fail finite()).
+_CAST_ONLY_LETTERS = ("d", "D", "f", "F", "x", "X")
 
 
 def parse_number(stripped: Column | str) -> Column:
     """Stripped text -> double when it is a plain decimal number, else null.
 
-    Equivalent to matching NUMBER_PATTERN and casting, but cheaper: text made only
-    of digits, '.', sign and exponent characters is cast, which rejects every
-    malformed arrangement of them; 'inf', 'nan', hex and 'd'/'f' suffixes, which
-    the cast would accept, contain other characters. May be infinite for an
-    overflowing exponent; see finite().
+    Equivalent to matching NUMBER_PATTERN and casting, but cheaper: the cast itself
+    rejects every malformed arrangement of digits, signs, points and exponents, and
+    the few extra forms it accepts are excluded by their letters. May be infinite
+    for an overflowing exponent or NaN; see finite().
     """
     t = _col(stripped)
-    only_number_chars = (F.translate(t, _NUMBER_CHARS, "") == "") & (t != "")
-    return F.when(only_number_chars, t.try_cast("double"))
+    value = t.try_cast("double")
+    odd = F.lit(False)
+    for ch in _CAST_ONLY_LETTERS:
+        odd = odd | t.contains(ch)
+    return F.when(~odd, value)
 
 
 def finite(value: Column | str) -> Column:
-    """The value when finite, else null."""
+    """The value when finite, else null (NaN and infinities are unreadable)."""
     v = _col(value)
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
@@ -123,7 +126,8 @@ def _java_class(chars: str) -> str:
     return "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in chars) + "]"
 
 
-# A delimiter run together with the white space around it.
+# A delimiter run together with the white space around it: splitting on it strips
+# every part in the same pass.
 _DELIMITER_RUN = f"{_java_class(WHITE_SPACE)}*{PRODUCT_DELIMITERS}{_java_class(WHITE_SPACE)}*"
 
 
@@ -135,7 +139,7 @@ def split_products(c: Column | str) -> Column:
     stays inside whole-stage code generation.
     """
     t = strip_text(c)
-    parts = F.split(F.regexp_replace(t, _DELIMITER_RUN, ","), PRODUCT_DELIMITERS)
+    parts = F.split(t, _DELIMITER_RUN)
     return F.when(t.isNull(), F.array().cast("array<string>")).otherwise(
         F.array_remove(parts, ""))
 

@@ -22,10 +22,11 @@ def _one(spark, expr, values, dtype="string"):
 
 def test_numbers(spark):
     vals = ["12", " 3.5 ", "-2", ".5", "1.", "1e3", "1,024", "nan", "inf", "12次", "x", None,
-            "", "¥120000", "1e400", "+7"]
+            "", "¥120000", "1e400", "+7", "12d", "1f", "0x1p3", "Infinity", "-NaN", "1e", ".",
+            "5.e3", "1_000"]
     got = _one(spark, C.number_or_zero, vals)
     assert got == [12.0, 3.5, -2.0, 0.5, 1.0, 1000.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0,
-                   0.0, 7.0]
+                   0.0, 7.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 5000.0, 0.0]
 
 
 def test_dates(spark):
