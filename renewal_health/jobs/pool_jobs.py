@@ -6,7 +6,9 @@ partition of that table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renewal_health.config import DEFAULT_POOL, DEFAULT_RENEWAL_MAX, SEGMENT_FIELDS
@@ -165,22 +167,24 @@ def weekly_changes_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between risk levels from each snapshot to the next.
 
-    The previous-date table is tiny (one row per date) and is joined to history to
-    tag each row with its successor date; the self-join on (customer_id, date) then
-    pairs each customer's two rows: an equi-join co-partitioned on the key.
+    One window per customer (a single shuffle by customer_id) gives each row the
+    customer's previous row; it is a transition when that row lies on the previous
+    history date (the small per-date table joined in). No self-join of history.
     """
     history = main_history(spark, data_dir).select("customer_id", "data_date", "risk_level")
     prev = H.previous_dates(history).filter(F.col("previous_date").isNotNull())
-    current = history.join(prev, "data_date", "inner").select(
-        "customer_id", "data_date", "previous_date", F.col("risk_level").alias("to_level"))
-    earlier = history.select("customer_id", F.col("data_date").alias("previous_date"),
-                             F.col("risk_level").alias("from_level"))
-    pairs = current.join(earlier, ["customer_id", "previous_date"], "inner")
+    w = Window.partitionBy("customer_id").orderBy("data_date")
+    tagged = history.select(
+        "data_date", F.col("risk_level").alias("to_level"),
+        F.lag("data_date").over(w).alias("_row_before"),
+        F.lag("risk_level").over(w).alias("from_level"))
+    pairs = tagged.join(prev, "data_date", "inner").filter(
+        F.col("_row_before") == F.col("previous_date"))
     return pairs.groupBy("data_date", "from_level", "to_level").agg(
         F.count(F.lit(1)).alias("customers"))
 
 
-def extract_industry_rollup(raw: DataFrame, position: str, as_of) -> DataFrame:
+def extract_industry_rollup(raw: DataFrame, position: str, as_of: _dt.date) -> DataFrame:
     """Industry rollup of the default pool for any raw extract DataFrame.
 
     Headers are matched to the canonical fields (week columns by their own names),

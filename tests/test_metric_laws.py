@@ -63,3 +63,19 @@ def test_request_for_latest_equals_pool_summary(spark, small_dir):
     assert summaries.count() == spark.read.parquet(f"{small_dir}/analysis_requests.parquet").count()
     unknown = summaries.filter(F.col("status") == "unknown_date")
     assert unknown.filter(F.col("customers").isNotNull()).isEmpty()
+
+
+def test_risk_transitions_match_pairs(spark, small_dir):
+    history = extract_jobs.build_history(spark, small_dir).select(
+        "customer_id", "data_date", "risk_level").collect()
+    dates = sorted({r["data_date"] for r in history})
+    before = dict(zip(dates[1:], dates[:-1]))
+    level = {(r["customer_id"], r["data_date"]): r["risk_level"] for r in history}
+    want: dict = {}
+    for (cid, day), lvl in level.items():
+        if day in before and (cid, before[day]) in level:
+            k = (day, level[(cid, before[day])], lvl)
+            want[k] = want.get(k, 0) + 1
+    got = {(r["data_date"], r["from_level"], r["to_level"]): r["customers"]
+           for r in pool_jobs.risk_transitions(spark, small_dir).collect()}
+    assert got == want
