@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from renewal_health.operators.history import HISTORY_COLUMNS, HISTORY_SCHEMA, write_history
-from renewal_health.session import new_work_path
+from renewal_health.session import app_id, new_work_path
 
 _lock = threading.Lock()
 _tables: dict[tuple, str] = {}
@@ -30,7 +30,7 @@ def stored_history(spark: SparkSession, source: str, as_of: _dt.date, variant: s
     def read_history(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path).select(*scope_cols, *HISTORY_COLUMNS)
 
-    key = (spark.sparkContext.applicationId, source, as_of.isoformat(), variant)
+    key = (app_id(spark), source, as_of.isoformat(), variant)
     with _lock:
         path = _tables.get(key)
     if path is not None:

@@ -11,6 +11,15 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def app_id(spark: SparkSession) -> str:
+    """The application id (also through sessions without a SparkContext handle)."""
+    return spark.conf.get("spark.app.id", None) or "application"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return (spark.conf.get("spark.master", None) or "").startswith("local")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables of this application.
 
@@ -18,16 +27,13 @@ def work_dir(spark: SparkSession) -> str:
     storage. Only a local-mode session without that setting gets a fresh folder of
     its own, since its executors share the driver's disk.
     """
-    sc = spark.sparkContext
-    base = spark.conf.get(_CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    base = spark.conf.get(_CHECKPOINT_CONF, None)
     if not base:
-        if not sc.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError(f"set {_CHECKPOINT_CONF} to a folder all executors share")
         base = tempfile.mkdtemp(prefix="renewal-health-")
         spark.conf.set(_CHECKPOINT_CONF, base)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/renewal_health/{sc.applicationId}"
+    return f"{base.rstrip('/')}/renewal_health/{app_id(spark)}"
 
 
 def new_work_path(spark: SparkSession, kind: str) -> str:

@@ -20,8 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise be cleaned by one or two tasks. Large inputs already have more
     splits than slots and are left alone (no extra shuffle).
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 
