@@ -1,0 +1 @@
+"""Column expressions: cleaning of text cells and the business rules."""

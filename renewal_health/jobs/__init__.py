@@ -1,0 +1 @@
+"""Jobs: each takes (spark, data_dir) and returns a DataFrame."""

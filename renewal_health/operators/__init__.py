@@ -1,0 +1 @@
+"""DataFrame operators: line features, key merge, tiers, history, metrics."""

@@ -1,0 +1 @@
+"""Pool definitions from goals, plans, requests and questions."""

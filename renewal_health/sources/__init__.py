@@ -1,0 +1 @@
+"""Inputs: extract tables, header matching, uploaded CSV files, workbooks."""

@@ -1,0 +1 @@
+"""Incremental, restartable maintenance of history."""
