@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from renewal_health.llm.common import keep_rows, partitions, read_documents, staged
 from renewal_health.llm.components import components
-from renewal_health.llm.text_arrays import U64, Ranges, mixed, words_of
+from renewal_health.llm.text_arrays import U64, Ranges, few_rows, mixed, words_of
 
 SHINGLE = 5
 _LOW = U64(int(0.4 * 2 ** 64))
-_FLUSH = 4_000_000
-BLOCK_TOKENS = 4_000_000
+_FLUSH = 1_000_000
+BLOCK_TOKENS = 1_500_000
 
 
 def prefix_length(n):
@@ -81,7 +81,7 @@ def _signatures(docs: DataFrame, buckets: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, owners, seen, waiting = [], [], set(), 0
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for shingles in shingle_sets(batch["text"]):
                 n, low = len(shingles), int(np.searchsorted(shingles, _LOW))
@@ -226,7 +226,7 @@ def _links(docs: DataFrame, clusters: DataFrame, buckets: int) -> DataFrame:
         F.col("id").alias("_id"), "cluster", "cls", "blocks")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = list(shingle_sets(batch["text"]))
             same = pa.array([len(s) > 0 and set_class(s) == c
                              for s, c in zip(sets, batch["cls"].to_pylist())], pa.bool_())

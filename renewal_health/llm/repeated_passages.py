@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewal_health.llm.common import partitions, read_documents, staged
-from renewal_health.llm.text_arrays import U64, Ranges, words_of
+from renewal_health.llm.text_arrays import U64, Ranges, few_rows, words_of
 
 WINDOW = 50
 SEED = 10
 SEGMENTS_PER_PART = 20_000
 _NO_ID = -(1 << 63)
-_FLUSH = 2_000_000
+_FLUSH = 500_000
 
 
 def _least_ahead(values: np.ndarray, span: int) -> np.ndarray:
@@ -46,7 +46,7 @@ def _segments(rows: DataFrame) -> DataFrame:
     """anchor, words (hash of the segment's words), id, start, windows."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = batch["id"].to_numpy()
             for part in words_of(batch["text"]):
                 ranges = Ranges(part.hashes)
@@ -89,7 +89,7 @@ def _block_windows(rows: DataFrame, wanted: DataFrame, buckets: int) -> DataFram
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, blocks, waiting = [], [], 0
-        for batch in batches:
+        for batch in few_rows(batches):
             ids, lists = batch["id"].to_numpy(), batch["segments"]
             ends = lists.offsets.to_numpy()
             fields = lists.values
@@ -206,7 +206,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             total, removed, kept = [], [], []
             for text, ranges in zip(batch["text"], batch["ranges"]):
                 words = (text.as_py() or "").encode().split()
