@@ -143,7 +143,7 @@ def parse(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarr
     begins[1:] = ((np.diff(own_id) != 0) | (np.diff(own_at) != 1)
                   | (np.diff(from_id) != 0) | (np.diff(from_at) != 1))
     first = np.flatnonzero(begins)
-    last = np.append(first[1:], len(repeated)) - 1
+    last = np.append(first, len(repeated))[1:] - 1
     return own_id[first], own_at[first], own_at[last] + WINDOW, from_id[first], from_at[first]
 
 
