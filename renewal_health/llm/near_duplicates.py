@@ -6,8 +6,8 @@ common, whatever the order. The join uses this in two steps.
 
 1. The order puts a fixed 40 % of all hash values first, and there the rarest tokens.
    Counts of these tokens over all documents show at once that most documents have a prefix
-   of tokens found nowhere else, hence no partner. The others are clustered by common
-   prefix tokens.
+   of tokens found nowhere else, hence no partner. The others are clustered: by the number
+   of rare tokens that two have in common, and by popular tokens in their prefixes.
 2. Inside a cluster, candidates must have common prefix tokens under several further orders
    at the same time. What passes all of them is compared in full.
 
@@ -32,6 +32,7 @@ SHINGLE = 5
 _LOW = U64(int(0.4 * 2 ** 64))
 _FLUSH = 1_000_000
 BLOCK_TOKENS = 1_500_000
+POPULAR = 32
 
 
 def prefix_length(n):
@@ -139,32 +140,100 @@ def _shared_tokens(signatures: DataFrame, buckets: int) -> DataFrame:
             .groupBy("bucket").applyInArrow(count, "home int, rows binary"))
 
 
-def _prefixes(shared: DataFrame, classes: DataFrame, buckets: int) -> DataFrame:
-    """(cls, token) for the prefix tokens that other classes have, too."""
+def _candidate_tokens(shared: DataFrame, classes: DataFrame, buckets: int) -> DataFrame:
+    """What `_candidates` needs of the classes that may have partners, by token bucket.
+
+    Arrays with a column for each shared token: class, token, size of the class's set, tokens
+    a partner must share with it at least, how many popular ones it has, and whether this
+    is one. Popular tokens are listed only in prefixes, and only for classes that could have
+    a partner by popular tokens alone.
+    """
 
     def choose(rows: pa.Table, sizes: pa.Table) -> pa.Table:
         owner, token, count = _joined(rows["rows"], np.int64).reshape(-1, 3).T
         late = (token >> 32) >= buckets
         order = np.lexsort((token, count, late, owner))
-        owner, token, late = owner[order], token[order], late[order]
+        owner, token, late, count = owner[order], token[order], late[order], count[order]
         names = sizes["cls"].to_numpy()
         by_name = np.argsort(names)
         at = by_name[np.searchsorted(names, owner, sorter=by_name)]
         n, low = sizes["n"].to_numpy()[at], sizes["n_low"].to_numpy()[at]
-        wanted = prefix_length(n)
+        first, end = np.searchsorted(owner, owner), np.searchsorted(owner, owner, "right")
+
+        def per_class(flags: np.ndarray) -> np.ndarray:
+            sums = np.concatenate([[0], np.cumsum(flags)])
+            return sums[end] - sums[first]
+
         # Tokens of one class only come first in each part of the order.
-        first = np.searchsorted(owner, owner)
-        early = np.concatenate([[0], np.cumsum(~late)])
-        shared_early = early[np.searchsorted(owner, owner, "right")] - early[first]
-        shared_late = np.searchsorted(owner, owner, "right") - first - shared_early
+        shared_early = per_class(~late)
         place = np.arange(len(owner)) - first
-        rank = np.where(late, n - shared_late + place - shared_early, low - shared_early + place)
-        kept = rank < wanted
-        return pa.table({"cls": owner[kept], "token": token[kept]})
+        rank = np.where(late, n - (end - first) + place, low - shared_early + place)
+        prefix, popular = prefix_length(n), count > POPULAR
+        needed, many = np.maximum(1, low - prefix + 1), per_class(popular)
+        kept = ((low - shared_early < prefix)
+                & (~popular | ((rank < prefix) & (many >= needed))))
+        found = np.column_stack([owner, token, n, needed, many, popular])[kept]
+        home = (found[:, 1] >> 32) % few
+        order = np.argsort(home, kind="stable")
+        homes, starts = np.unique(home[order], return_index=True)
+        parts = np.split(found[order], starts[1:]) if len(homes) else []
+        return pa.table({"home": pa.array(homes, pa.int32()),
+                         "rows": pa.array([p.T.tobytes() for p in parts], pa.binary())})
 
+    few = _few(buckets)
     home = F.pmod(F.col("cls"), F.lit(buckets)).cast("int")
     return (shared.groupBy("home").cogroup(classes.withColumn("home", home).groupBy("home"))
-            .applyInArrow(choose, "cls long, token long"))
+            .applyInArrow(choose, "home int, rows binary"))
+
+
+def _few(buckets: int) -> int:
+    """Buckets for the tokens of possible partners, which are far fewer."""
+    return max(1, buckets // 8)
+
+
+def _candidates(tokens: DataFrame) -> DataFrame:
+    """Edges (a, b) between classes; two linked classes are always connected by some.
+
+    Classes that share a token of at most POPULAR classes are paired, and the tokens that
+    each pair shares are counted. A pair stays if these and the popular ones could be as
+    many as a link takes. Classes that share a popular token are all tied to one of them.
+    """
+
+    def pair(table: pa.Table) -> pa.Table:
+        rows = np.hstack([np.frombuffer(x.as_py(), np.int64).reshape(6, -1)
+                          for x in table["rows"]])
+        owner, token, size, needed, many, popular = rows[:, np.lexsort((rows[0], rows[1]))]
+        hub = np.searchsorted(token, token)
+        tied = np.flatnonzero((popular == 1) & (hub < np.arange(len(token))))
+        left, right = [], []
+        short = np.flatnonzero(popular == 0)
+        for step in range(1, POPULAR):
+            near = short[:len(short) - step]
+            near = near[token[near] == token[short[step:]]] if len(short) > step else near[:0]
+            if not len(near):
+                break
+            far = near + step
+            fits = (5 * size[near] >= 4 * size[far]) & (5 * size[far] >= 4 * size[near])
+            left.append(near[fits])
+            right.append(far[fits])
+        a = np.concatenate([hub[tied], *left]).astype(np.int64)
+        b = np.concatenate([tied, *right]).astype(np.int64)
+        order = np.lexsort((owner[b], owner[a]))
+        a, b = a[order], b[order]
+        new = np.ones(len(a), bool)
+        new[1:] = (np.diff(owner[a]) != 0) | (np.diff(owner[b]) != 0)
+        first = np.flatnonzero(new)
+        common = np.diff(np.append(first, len(a)))
+        surely = np.logical_or.reduceat(popular[b] == 1, first) if len(first) else common > 0
+        a, b = a[first], b[first]
+        return pa.table({
+            "a": owner[a], "b": owner[b], "common": common + np.where(surely, 1 << 40, 0),
+            "missing": np.maximum(needed[a], needed[b]) - np.minimum(many[a], many[b])})
+
+    pairs = tokens.groupBy("home").applyInArrow(pair, "a long, b long, common long, missing long")
+    return pairs.groupBy("a", "b").agg(
+        F.sum("common").alias("common"), F.max("missing").alias("missing")
+    ).filter("common >= missing").select("a", "b")
 
 
 def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -280,10 +349,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = staged(listed.filter("cls is not null").groupBy("cls").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("n_low").alias("n_low")),
         "shingle-classes")
-    prefixes = staged(_prefixes(_shared_tokens(signatures, buckets), classes, buckets), "prefixes")
-    hubs = (prefixes.groupBy("token").agg(F.min("cls").alias("b"), F.count("*").alias("classes"))
-            .filter("classes > 1").select("token", "b"))
-    clusters = components(prefixes.join(hubs, "token").select(F.col("cls").alias("a"), "b"))
+    tokens = _candidate_tokens(_shared_tokens(signatures, buckets), classes, buckets)
+    clusters = components(_candidates(tokens))
     clusters = clusters.select(F.col("node").alias("cls"), F.col("root").alias("cluster"))
     found = components(_links(rows, clusters.join(classes, "cls"), buckets))
     rooted = staged(classes.join(found, F.col("cls") == F.col("node"), "left").select(
