@@ -310,6 +310,7 @@ def _links(docs: DataFrame, clusters: DataFrame, buckets: int) -> DataFrame:
             .mapInArrow(load, "cluster long, cls long, blocks int, shingles binary")
             .withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .filter("other != own or blocks = 1")  # two blocks are compared inside, too
             .withColumn("part", F.struct("cluster", F.least("own", "other").alias("low"),
                                          F.greatest("own", "other").alias("high")))
             .withColumn("part", F.xxhash64("part"))
