@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -44,6 +46,9 @@ class Encoder:
         self._by_piece = (parts.get("normalizer") is None and before.get("type") == "ByteLevel"
                           and before.get("use_regex", True)
                           and not before.get("add_prefix_space"))
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._room = room
         self._known: dict[str, bytes | None] = {}
 
@@ -51,6 +56,20 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _apart(self, pieces: list[str], step: int = 256) -> Iterator[bytes]:
+        """Ids of each piece with a space before it; encoded many at a time.
+
+        A token that begins with a space begins a piece, and no other token does.
+        """
+        groups = [pieces[i:i + step] for i in range(0, len(pieces), step)]
+        for group, ids in zip(groups, self._whole([" " + " ".join(group) for group in groups])):
+            first = np.flatnonzero(self._opens[np.frombuffer(ids, "<u4")]) * 4
+            if len(first) == len(group):
+                ends = [*first[1:].tolist(), len(ids)]
+                yield from map(ids.__getitem__, map(slice, first.tolist(), ends))
+            else:
+                yield from self._whole([" " + piece for piece in group])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_piece:
             return self._whole(texts)
@@ -62,7 +81,7 @@ class Encoder:
         # White space at a piece's edge belongs to the spaces around it: no piece for those.
         plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
         self._known.update(dict.fromkeys(new))
-        self._known.update(zip(plain, self._whole([" " + p for p in plain])))
+        self._known.update(zip(plain, self._apart(plain)))
         out, known = [], self._known
         for text, own, first in zip(texts, pieces, self._whole([p[0] for p in pieces])):
             found = list(map(known.__getitem__, own))
