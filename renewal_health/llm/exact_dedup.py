@@ -17,8 +17,12 @@ from renewal_health.llm.common import (
 )
 from renewal_health.session import new_work_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many partitions would otherwise each reserve megabytes of disk for their logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -46,14 +50,16 @@ def digest_groups(keyed: DataFrame, files_per_batch: int = 10_000) -> DataFrame:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{results}/part={number}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_STORE}
+    for name, value in _STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         (groups.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", new_work_path(spark, "digest-state"))
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     # Both values only grow from batch to batch, so the greatest are the newest.
     return (spark.read.schema(groups.schema).parquet(f"{results}/part=*")
             .groupBy("digest").agg(F.max("best").alias("best"), F.max("copies").alias("copies")))
