@@ -12,7 +12,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 
@@ -74,7 +74,7 @@ class Encoder:
         if not self._by_piece:
             return self._whole(texts)
         pieces = [text.split(" ") for text in texts]
-        new = set(chain.from_iterable(pieces)) - self._known.keys()
+        new = set(filterfalse(self._known.__contains__, chain.from_iterable(pieces)))
         if len(self._known) + len(new) > self._room:
             self._known = {}
             new = set(chain.from_iterable(pieces))
