@@ -81,11 +81,32 @@ def is_at_risk(level: Column | str) -> Column:
     return _col(level).isin(*AT_RISK_LEVELS)
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double column that does not depend on the order of summation.
+
+    Values are added as exact decimals; if any is too large for one, as doubles.
+    """
+    value = _col(c)
+    exact = value.try_cast("decimal(38,18)")
+    total = F.when(F.count(exact) == F.count(value), F.try_sum(exact)).cast("double")
+    return F.coalesce(total, F.sum(value))
+
+
+def whole_number(c: Column) -> Column:
+    """The whole part of a number; beyond the range of long, the nearest long."""
+    ends = F.when(c > 0, F.lit(2 ** 63 - 1)).when(c < 0, F.lit(-2 ** 63))
+    return F.coalesce(c.try_cast("long"), ends)
+
+
 def round_half_even(c: Column | str, places: int) -> Column:
     """Round half-even on the decimal value (not on binary float error)."""
-    return F.bround(_col(c).cast("decimal(38,9)"), places).cast("double")
+    value = _col(c)  # too large for a decimal: no fraction to round
+    return F.coalesce(F.bround(value.try_cast("decimal(38,9)"), places).cast("double"),
+                      value.cast("double"))
 
 
 def round_half_up(c: Column | str, places: int) -> Column:
     """SQL ROUND: ties away from zero, on the decimal value."""
-    return F.round(_col(c).cast("decimal(38,9)"), places).cast("double")
+    value = _col(c)
+    return F.coalesce(F.round(value.try_cast("decimal(38,9)"), places).cast("double"),
+                      value.cast("double"))

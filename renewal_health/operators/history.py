@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewal_health.config import ALL, LATEST_TOKENS, PoolRequest
+from renewal_health.functions.scoring import exact_sum
 from renewal_health.operators.lines import featured_lines, with_risk
 from renewal_health.operators.ranking import with_value_tier
 
@@ -42,12 +43,9 @@ def _sorted_union(sets: str) -> Column:
 
 
 def exact_mean(c: str) -> Column:
-    """Mean of a double column that does not depend on the order of summation.
-
-    The values are summed as exact decimals, so any partitioning (or an incremental
-    rebuild of one date) gives the same double.
-    """
-    return F.sum(F.col(c).cast("decimal(38,18)")).cast("double") / F.count(F.col(c))
+    """Mean of a double column that does not depend on the order of summation, so any
+    partitioning (or an incremental rebuild of one date) gives the same double."""
+    return exact_sum(c) / F.count(F.col(c))
 
 
 def merge_lines(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -65,7 +63,7 @@ def merge_lines(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
         first.alias("_first"),
         F.collect_set("package_products").alias("_package_sets"),
         F.collect_set("used_products").alias("_used_sets"),
-        F.sum("use_times").alias("use_times"),
+        exact_sum("use_times").alias("use_times"),
         F.max("max_cnt").alias("max_cnt"),
         F.max("type_cnt").alias("type_cnt"),
         F.max("use_period").alias("use_period"),

@@ -16,7 +16,7 @@ from renewal_health.config import (
     SOURCE_MAPPED,
 )
 from renewal_health.functions.cleaning import is_blank
-from renewal_health.functions.scoring import is_at_risk, round_half_even
+from renewal_health.functions.scoring import is_at_risk, round_half_even, whole_number
 from renewal_health.operators.history import HISTORY_COLUMNS
 
 SUMMARY_METRICS = ("customers", "high_risk", "upsell", "avg_coverage")
@@ -120,7 +120,7 @@ def product_credits(pool: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per used-product element with its credited uses:
     max(1, whole part of use_times / max(type_cnt, 1))."""
     credit = F.greatest(
-        F.lit(1), (F.col("use_times") / F.greatest(F.col("type_cnt"), F.lit(1.0))).cast("long"))
+        F.lit(1), whole_number(F.col("use_times") / F.greatest(F.col("type_cnt"), F.lit(1.0))))
     return pool.select(*keep, F.explode("used_products").alias("product"),
                        credit.cast("long").alias("credit"))
 
@@ -128,7 +128,7 @@ def product_credits(pool: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def product_usage(pool: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per product: use_times (sum of credits) and customers (credited elements)."""
     return (product_credits(pool, keep=by).groupBy(*by, "product")
-            .agg(F.sum("credit").alias("use_times"), F.count(F.lit(1)).alias("customers")))
+            .agg(whole_number(F.sum(F.col("credit").cast("decimal(38,0)"))).alias("use_times"), F.count(F.lit(1)).alias("customers")))
 
 
 def coverage_text(avg: Column) -> Column:
@@ -142,7 +142,7 @@ def report_kpis(pool: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """customers, active_customers, total_uses (truncated), coverage_text, at_risk."""
     cols = [F.count(F.lit(1)).alias("customers"),
             _count_if(F.col("use_times") > 0).alias("active_customers"),
-            F.coalesce(F.sum("use_times"), F.lit(0.0)).cast("long").alias("total_uses"),
+            whole_number(F.coalesce(F.sum("use_times"), F.lit(0.0))).alias("total_uses"),
             F.avg("coverage").alias("_avg_cov"),
             _count_if(is_at_risk("risk_level")).alias("at_risk")]
     agg = pool.groupBy(*by).agg(*cols) if by else pool.agg(*cols)
@@ -249,12 +249,6 @@ def pool_profile(snapshot: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------
 # Week-over-week comparison
 
-def summary_deltas(current: DataFrame, previous: DataFrame, keys: list[str]) -> DataFrame:
-    """Join two pool_summary tables on keys: prev_* values and delta_* = current - prev."""
-    prev = previous.select(*keys, *[F.col(m).alias(f"prev_{m}") for m in SUMMARY_METRICS])
-    return with_deltas(current.join(prev, keys, "inner"), keys)
-
-
 def with_deltas(j: DataFrame, keys: list[str]) -> DataFrame:
     """From current and prev_* summary columns: prev_* and delta_* = current - prev.
 

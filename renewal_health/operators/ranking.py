@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewal_health.config import TIER_HIGH, TIER_KEY, TIER_STANDARD
+from renewal_health.session import written
 
-# Range buckets per group; work per bucket shrinks with this, per-row cost grows.
-DEFAULT_BUCKETS = 128
-# Up to this many distinct (group, value) rows a plain window per group is used: no
-# task then sorts more than this many rows, however many lines share the values.
-SMALL_DISTINCT = 2_000_000
+# About this many rows are summed by one task.
+ROWS_PER_BUCKET = 100_000
 
 
 def _bucket_of(order: str, edges: Column) -> Column:
@@ -26,16 +24,19 @@ def _bucket_of(order: str, edges: Column) -> Column:
 
 
 def running_totals(df: DataFrame, groups: list[str], order: str, weight: str,
-                   out: str = "running_total", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   out: str = "running_total", buckets: int | None = None) -> DataFrame:
     """Add `out` = sum of `weight` over rows of the same group with order <= this row's.
 
-    `order` must be unique within a group (aggregate ties first). Without groups the
+    `order` must be unique within a group (aggregate ties first). The number of range
+    buckets per group follows the number of rows unless it is given. Without groups the
     bucket edges (buckets - 1 numbers) are inlined as a literal array.
     """
+    if buckets is None:
+        buckets = -(-df.count() // ROWS_PER_BUCKET) + 1
     probs = [i / buckets for i in range(1, buckets)]
     edge_agg = F.percentile_approx(order, probs, 10 * buckets).alias("_edges")
     if groups:
-        edges = df.groupBy(*groups).agg(edge_agg)
+        edges = written(df.groupBy(*groups).agg(edge_agg), "rank-edges")
         bucketed = df.join(edges, groups, "left").withColumn(
             "_bucket", _bucket_of(order, F.col("_edges"))).drop("_edges")
     else:
@@ -60,28 +61,23 @@ def running_totals(df: DataFrame, groups: list[str], order: str, weight: str,
 def tier_cutoffs(rows: DataFrame, groups: list[str], value: str = "annual_value") -> DataFrame:
     """Per group, the largest values still inside the two lower tiers.
 
-    Few distinct values (the usual case: contract values are round amounts) are
-    ranked by a window per group over the tie counts; beyond SMALL_DISTINCT the
-    bucketed running totals take over, so no task ever sorts a whole large date.
+    Ties are counted first, and bucketed running totals rank the distinct values, so no
+    task sorts a whole date. The result, one row per group, is written: joins with it are
+    broadcast joins and leave the ranked rows where they are.
 
     With ties sharing their mean rank, a value with t ties and c rows at or below it
     has percentile p = (2c - t + 1) / (2n). p <= 0.5 iff m <= n and p <= 0.8 iff
     5m <= 8n, where m = 2c - t + 1; m rises with the value, so each tier is a range.
     """
-    counts = rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_ties"))
-    if counts.limit(SMALL_DISTINCT + 1).count() <= SMALL_DISTINCT:
-        upto = Window.partitionBy(*groups).orderBy(value).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        cum = counts.withColumns({"_cum": F.sum("_ties").over(upto),
-                                  "_n": F.sum("_ties").over(Window.partitionBy(*groups))})
-    else:
-        cum = running_totals(counts, groups, value, "_ties", out="_cum").join(
-            counts.groupBy(*groups).agg(F.sum("_ties").alias("_n")), groups, "left")
+    counts = written(rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_ties")),
+                     "value-ties")
+    sizes = written(counts.groupBy(*groups).agg(F.sum("_ties").alias("_n")), "group-sizes")
+    cum = running_totals(counts, groups, value, "_ties", out="_cum").join(sizes, groups, "left")
     m = 2 * F.col("_cum") - F.col("_ties") + 1
-    return (cum
-            .groupBy(*groups)
-            .agg(F.max(F.when(m <= F.col("_n"), F.col(value))).alias("_cut_standard"),
-                 F.max(F.when(5 * m <= 8 * F.col("_n"), F.col(value))).alias("_cut_key")))
+    cuts = cum.groupBy(*groups).agg(
+        F.max(F.when(m <= F.col("_n"), F.col(value))).alias("_cut_standard"),
+        F.max(F.when(5 * m <= 8 * F.col("_n"), F.col(value))).alias("_cut_key"))
+    return written(cuts, "tier-cuts")
 
 
 def tier_from_cuts(v: Column, cut_standard: Column, cut_key: Column) -> Column:
@@ -93,8 +89,7 @@ def tier_from_cuts(v: Column, cut_standard: Column, cut_key: Column) -> Column:
 def with_value_tier(rows: DataFrame, groups: list[str], value: str = "annual_value") -> DataFrame:
     """Add value_tier: 普通 up to the 50th percentile, 重点 up to the 80th, else 高价值.
 
-    The cut-off table has one row per group (snapshot date), so adaptive execution
-    turns the join back into a broadcast once it has measured that table.
+    The cut-off table has one row per group (snapshot date) and is broadcast.
     """
     cuts = tier_cutoffs(rows, groups, value)
     tier = tier_from_cuts(F.col(value), F.col("_cut_standard"), F.col("_cut_key"))
@@ -112,13 +107,13 @@ def with_approx_value_tier(rows: DataFrame, groups: list[str], value: str = "ann
     (1 / accuracy) of a cut can land on the other side; equal values share a tier.
     """
     v = F.col(value)
-    q = rows.groupBy(*groups).agg(
-        F.percentile_approx(value, [0.5, 0.8], accuracy).alias("_q"))
+    q = written(rows.groupBy(*groups).agg(
+        F.percentile_approx(value, [0.5, 0.8], accuracy).alias("_q")), "approx-cuts")
     q50, q80 = F.col("_q")[0], F.col("_q")[1]
-    stats = (rows.join(q, groups, "left").groupBy(*groups)
-             .agg(F.first("_q").alias("_q"), F.count(F.lit(1)).alias("_n"),
-                  F.count_if(v < q50).alias("_b50"), F.count_if(v == q50).alias("_t50"),
-                  F.count_if(v < q80).alias("_b80"), F.count_if(v == q80).alias("_t80")))
+    stats = written(rows.join(q, groups, "left").groupBy(*groups).agg(
+        F.first("_q").alias("_q"), F.count(F.lit(1)).alias("_n"),
+        F.count_if(v < q50).alias("_b50"), F.count_if(v == q50).alias("_t50"),
+        F.count_if(v < q80).alias("_b80"), F.count_if(v == q80).alias("_t80")), "approx-counts")
     std_has_q = (2 * F.col("_b50") + F.col("_t50") + 1) <= F.col("_n")
     key_has_q = 5 * (2 * F.col("_b80") + F.col("_t80") + 1) <= 8 * F.col("_n")
     tier = (F.when((v < q50) | ((v == q50) & std_has_q), F.lit(TIER_STANDARD))

@@ -5,8 +5,6 @@ The pool is exposed to SQL as the temporary view `customer_usage_summary`.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +14,6 @@ from renewal_health.config import (
 )
 from renewal_health.functions.scoring import round_half_up
 
-# The two answer templates, as Spark SQL over the pool view ({dim} is a dimension).
-RISK_TEMPLATE_SQL = (
-    "SELECT {dim} AS dim_value, risk_level, COUNT(*) AS customers, "
-    "CAST(ROUND(CAST(AVG(coverage) AS DECIMAL(38,9)), 3) AS DOUBLE) AS avg_coverage "
-    "FROM customer_usage_summary WHERE risk_level IN ('高危流失','中危预警') "
-    "GROUP BY 1, 2 ORDER BY customers DESC")
-OVERVIEW_TEMPLATE_SQL = (
-    "SELECT {dim} AS dim_value, COUNT(*) AS customers, "
-    "CAST(ROUND(CAST(AVG(coverage) AS DECIMAL(38,9)), 3) AS DOUBLE) AS avg_coverage, "
-    "CAST(ROUND(CAST(AVG(type_cnt) AS DECIMAL(38,9)), 2) AS DOUBLE) AS avg_product_types "
-    "FROM customer_usage_summary GROUP BY 1 ORDER BY customers DESC")
-
-_FENCE = re.compile(r"```(?:sql)?\s*(.*?)```", re.IGNORECASE | re.DOTALL)
-
 
 def _any(text: Column, words: tuple[str, ...]) -> Column:
     cond = F.lit(False)
@@ -73,12 +57,6 @@ def overview_answers(pool: DataFrame, dims: tuple[str, ...] = SEGMENT_FIELDS) ->
         round_half_up(F.avg("type_cnt"), 2).alias("avg_product_types"))
 
 
-def unfence(text: str) -> str:
-    """The SQL inside a ```sql fence if there is one, trimmed, without a final ';'."""
-    m = _FENCE.search(text)
-    return (m.group(1) if m else text).strip().rstrip(";").strip()
-
-
 def run_pool_sql(spark: SparkSession, pool: DataFrame, sql: str) -> DataFrame:
     """Run read-only SQL against the pool registered as customer_usage_summary.
 
@@ -87,7 +65,8 @@ def run_pool_sql(spark: SparkSession, pool: DataFrame, sql: str) -> DataFrame:
     read-only contract for the view; it is not a sandbox (path-based reads remain).
     """
     pool.createOrReplaceTempView(POOL_VIEW)
-    return spark.sql(f"SELECT * FROM ({unfence(sql)}) AS answer")
+    query = sql.strip().removesuffix(";")
+    return spark.sql(f"SELECT * FROM (\n{query}\n) AS answer")
 
 
 # Question routing in plain SQL over the stored questions (runs in Spark or DuckDB),

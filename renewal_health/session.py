@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,6 +41,16 @@ def new_work_path(spark: SparkSession, kind: str) -> str:
     return f"{work_dir(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """`df` written to a new folder of the work folder and read back.
+
+    The planner then knows its size: a join broadcasts it if, and only if, it is small.
+    """
+    path = new_work_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, app_name: str = "renewal-health") -> SparkSession:
     """A local session tuned for this library's jobs (tests, small runs)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)

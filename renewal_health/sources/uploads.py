@@ -60,10 +60,11 @@ def parse_csv_text(body: str | None) -> tuple[list[str] | None, list[list[str |
     A leading byte-order mark is dropped; LF or CRLF ends lines; double-quoted fields
     may hold delimiters, line breaks and doubled quotes; empty lines are skipped.
     Cells are kept as written, except null tokens and empty cells, which become
-    None; short lines are padded with None, surplus cells are dropped.
+    None; cells may be of any length; short lines are padded with None, surplus cells are dropped.
     """
     if body is None:
         return None, []
+    csv.field_size_limit(max(csv.field_size_limit(), len(body) + 1))
     text = body[1:] if body.startswith("\ufeff") else body
     try:
         rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]

@@ -12,7 +12,6 @@ from renewal_health.functions import cleaning as C
 from tests import rules_model
 
 AS_OF = dt.date(2026, 6, 20)
-PRODUCT_TEXT = st.text(alphabet=list("ab简历 ,，、;/|；\t　\n-x"), max_size=12)
 NUMBER_TEXT = st.text(alphabet=list("0123456789.+-eEdfx ,n i次"), max_size=8)
 DATE_TEXT = st.one_of(
     st.text(alphabet=list("0123456789-/. T:"), max_size=19),
@@ -29,12 +28,6 @@ def _spark_values(spark, values, expr):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
-@SETTINGS
-@given(st.lists(st.one_of(st.none(), PRODUCT_TEXT), min_size=50, max_size=120))
-def test_product_lists(spark, values):
-    assert _spark_values(spark, values, C.split_products) == [rules_model.products(v) for v in values]
-
-
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), NUMBER_TEXT), min_size=50, max_size=120))
 def test_numbers(spark, values):

@@ -1,4 +1,4 @@
-"""The Spark history build against the plain-Python model of the rules."""
+"""The history build against a plain merge of its lines."""
 
 from __future__ import annotations
 
@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from renewal_health.jobs.common import RUN_DATE, main_extract_text
 from renewal_health.jobs import extract_jobs
-from renewal_health.operators.history import HISTORY_COLUMNS, build_history
+from renewal_health.operators import metrics
+from renewal_health.operators.history import MERGED_COLUMNS, build_history
+from renewal_health.operators.lines import featured_lines
 from tests import rules_model
 
-TEXT_FIELDS = ["customer_id", "data_date", "industry", "company_size", "renewal_type",
-               "active_type", "ownership", "city_tier", "package_products", "used_products",
-               "use_times", "max_cnt", "type_cnt", "use_period", "max_success_day",
-               "renewal_days", "annual_value"] + rules_model.WEEKS
+def main_extract_text_schema(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return main_extract_text(spark, folder).drop("extracted_at").schema.fields
 
 
-def _model_rows(spark, folder):
-    text = main_extract_text(spark, folder)
-    return [r.asDict() for r in text.select("position", *TEXT_FIELDS).collect()]
+def _lines(text):
+    return [r.asDict() for r in featured_lines(text, RUN_DATE).collect()]
 
 
 def _compare(spark_rows, model_df):
@@ -29,7 +29,7 @@ def _compare(spark_rows, model_df):
     assert len(spark_rows) == len(model)
     for r in spark_rows:
         m = model[(r["customer_id"], r["data_date"])]
-        for c in HISTORY_COLUMNS:
+        for c in MERGED_COLUMNS + ("value_tier",):
             a, b = r[c], m[c]
             if isinstance(b, float):
                 assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12), (c, r, m)
@@ -42,9 +42,8 @@ def _compare(spark_rows, model_df):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_history_matches_model(spark, data_root, folder):
     path = os.path.join(data_root, folder)
-    hist = build_history(main_extract_text(spark, path).drop("extracted_at"), RUN_DATE)
-    model = rules_model.history(_model_rows(spark, path), RUN_DATE)
-    _compare(hist.collect(), model)
+    text = main_extract_text(spark, path).drop("extracted_at")
+    _compare(build_history(text, RUN_DATE).collect(), rules_model.merged(_lines(text)))
 
 
 def test_stored_history_keys_unique_and_in_range(spark, small_dir):
@@ -61,3 +60,20 @@ def test_repartitioning_changes_nothing(spark, small_dir):
     a = build_history(text, RUN_DATE)
     b = build_history(text.repartition(3, "industry").sortWithinPartitions(F.rand(7)), RUN_DATE)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_extreme_numbers_pass_through(spark):
+    # Made-up lines with the largest numbers that still read as valid.
+    rows = [(i, "C1", "2026-06-13", "A", "a|b", "a", value, "40", value)
+            for i, value in enumerate(["1e30", "5", "1e25"])]
+    names = ["position", "customer_id", "data_date", "industry", "package_products",
+             "used_products", "use_times", "renewal_days", "week_7"]
+    columns = [f.name for f in main_extract_text_schema(spark)]
+    text = spark.createDataFrame(rows, names).select(
+        *[F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in columns])
+    history = build_history(text, RUN_DATE)
+    row = history.first()
+    assert math.isclose(row["use_times"], 1e30 + 1e25 + 5, rel_tol=1e-12)
+    assert metrics.segment_breakdowns(history).count() == 4
+    assert metrics.report_kpis(history).first()["total_uses"] == 2 ** 63 - 1
+    assert metrics.product_usage(history).first()["use_times"] == 2 ** 63 - 1

@@ -4,7 +4,9 @@ the batch build."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from renewal_health.jobs import extract_jobs, stream_jobs
@@ -53,6 +55,31 @@ def test_first_repeat_switches_all_dates(spark, scratch):
     assert list(b["B"]["used_products"]) == ["x", "y"]
 
 
+def test_table_of_several_files_and_new_lines(spark, small_dir, scratch):
+    raw = spark.read.parquet(f"{small_dir}/usage_extract.parquet")
+    table = f"{scratch}/data/usage_extract.parquet"
+    early = raw.filter("row_no % 4 > 0").repartition(3)
+    early.write.parquet(table)
+    first = extract_jobs.build_history(spark, f"{scratch}/data")
+    streamed = stream_jobs.stream_history(spark, f"{scratch}/data", root=f"{scratch}/several")
+    assert first.count() and _same(streamed, first)
+    raw.filter("row_no % 4 = 0").write.mode("append").parquet(table)
+    assert _same(extract_jobs.build_history(spark, f"{scratch}/data"),
+                 extract_jobs.build_history(spark, small_dir))
+    # The same stream goes on where it stopped.
+    again = stream_jobs.stream_history(spark, f"{scratch}/data", root=f"{scratch}/several")
+    assert _same(again, extract_jobs.build_history(spark, small_dir))
+
+
+def test_unreadable_log_is_an_error(spark, scratch):
+    inc = IncrementalHistory(spark, f"{scratch}/broken", RUN_DATE)
+    os.makedirs(inc.log_path)
+    with open(f"{inc.log_path}/part-0.parquet", "w") as file:
+        file.write("corrupted for the test")
+    with pytest.raises(Exception):
+        inc.log()
+
+
 def test_stream_equals_batch(spark, small_dir, scratch):
     streamed = stream_jobs.stream_history(spark, small_dir, root=f"{scratch}/stream")
     assert _same(streamed, extract_jobs.build_history(spark, small_dir))

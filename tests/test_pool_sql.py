@@ -13,8 +13,8 @@ from renewal_health.plans.questions import run_pool_sql
 def test_queries_and_ctes_run(spark, small_dir):
     pool = default_pool(spark, small_dir)
     n = pool.count()
-    got = run_pool_sql(spark, pool, "```sql\nWITH t AS (SELECT * FROM customer_usage_summary) "
-                                    "SELECT count(*) AS n FROM t;\n```").collect()
+    got = run_pool_sql(spark, pool, "WITH t AS (SELECT * FROM customer_usage_summary) "
+                                    "SELECT count(*) AS n FROM t -- all rows").collect()
     assert got[0]["n"] == n
 
 
@@ -34,5 +34,4 @@ def test_templates_match_dataframe_answers(spark, small_dir):
     df_rows = {(r["dim_value"], r["risk_level"]): (r["customers"], r["avg_coverage"])
                for r in answers.filter("template = 'risk' AND dimension = 'industry'")
                .select("dim_value", "risk_level", "customers", "avg_coverage").distinct().collect()}
-    if df_rows:
-        assert df_rows == sql_rows
+    assert df_rows and df_rows == sql_rows

@@ -1,4 +1,4 @@
-"""Exact tiers: the bucketed running totals and the per-group window agree with pandas."""
+"""Exact tiers: bucketed running totals agree with pandas."""
 
 from __future__ import annotations
 
@@ -17,10 +17,9 @@ def _pandas_tiers(rows):
     return dict(zip(df["id"], df["tier"]))
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_tiers_match_average_rank(spark, monkeypatch, small):
-    if not small:
-        monkeypatch.setattr(ranking, "SMALL_DISTINCT", 0)
+@pytest.mark.parametrize("rows_per_bucket", [100_000, 50])
+def test_tiers_match_average_rank(spark, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", rows_per_bucket)
     rnd = random.Random(11)
     rows = []
     for i in range(3000):

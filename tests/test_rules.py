@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from renewal_health.functions import cleaning as C
 from renewal_health.operators.history import build_history
 from renewal_health.plans.goals import snap_window
-from renewal_health.plans.questions import route_questions, unfence
+from renewal_health.plans.questions import route_questions
 from renewal_health.sources.headers import match_headers
 
 AS_OF = dt.date(2026, 6, 20)
@@ -148,8 +148,3 @@ def test_question_routing(spark):
     got = {r["id"]: (r["dimension"], r["template"]) for r in route_questions(qs).collect()}
     assert got == {1: ("industry", "overview"), 2: ("company_size", "risk"),
                    3: ("renewal_type", "risk"), 4: ("active_type", "overview")}
-
-
-def test_unfence():
-    assert unfence("```sql\nSELECT 1;\n```") == "SELECT 1"
-    assert unfence(" SELECT 2 ") == "SELECT 2"
