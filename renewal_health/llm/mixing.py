@@ -54,7 +54,7 @@ def rake(cells: pd.DataFrame, columns: list[str], targets: dict[str, pd.Series],
         worst = 0.0
         for code, share in zip(codes, wanted):
             now = np.bincount(code, weights, len(share))
-            worst = max(worst, float(np.abs(now - share).max()))
+            worst = max(worst, float(np.abs(now - share).max(initial=0)))
             weights = weights * np.divide(share, now, out=np.zeros_like(now), where=now > 0)[code]
         if worst < tolerance:
             break
