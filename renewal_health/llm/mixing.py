@@ -41,6 +41,8 @@ def rake(cells: pd.DataFrame, columns: list[str], targets: dict[str, pd.Series],
     contradict each other, the last round counts.
     """
     tokens = cells["tokens"].to_numpy(float)
+    if not len(tokens):
+        return tokens
     weights = tokens / max(tokens.sum(), 1)
     codes, wanted = [], []
     for column in columns:
@@ -54,7 +56,7 @@ def rake(cells: pd.DataFrame, columns: list[str], targets: dict[str, pd.Series],
         worst = 0.0
         for code, share in zip(codes, wanted):
             now = np.bincount(code, weights, len(share))
-            worst = max(worst, float(np.abs(now - share).max(initial=0)))
+            worst = max(worst, float(np.abs(now - share).max()))
             weights = weights * np.divide(share, now, out=np.zeros_like(now), where=now > 0)[code]
         if worst < tolerance:
             break
