@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from renewal_health.config import DEFAULT_POOL, DEFAULT_RENEWAL_MAX, SEGMENT_FIELDS
+from renewal_health.config import AT_RISK_LEVELS, DEFAULT_POOL, DEFAULT_RENEWAL_MAX, SEGMENT_FIELDS
 from renewal_health.jobs.common import default_pool, main_history, pool_and_previous
 from renewal_health.operators import history as H
 from renewal_health.operators import metrics as M
@@ -184,6 +184,19 @@ def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("customers"))
 
 
+def customer_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each customer's risk developed, and in how many snapshots it was at risk.
+
+    A customer has one row per snapshot date, so the list that is gathered per customer is
+    no longer than the list of dates.
+    """
+    entry = F.struct("data_date", "risk_level", "risk_score")
+    return main_history(spark, data_dir).groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(entry)).alias("risk_history"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_if(F.col("risk_level").isin(*AT_RISK_LEVELS)).alias("weeks_at_risk"))
+
+
 def extract_industry_rollup(raw: DataFrame, position: str, as_of: _dt.date) -> DataFrame:
     """Industry rollup of the default pool for any raw extract DataFrame.
 
