@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from renewal_health.config import DEFAULT_POOL, PoolRequest
-from renewal_health.operators.history import build_history, latest_date, select_pool
+from renewal_health.operators.history import build_history, select_pool
 from renewal_health.operators.lines import featured_lines
 from renewal_health.operators.store import stored_history
 from renewal_health.sources.extracts import apply_mapping, read_table, spread
@@ -26,10 +26,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def main_extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main extract as canonical text, position = row_no, extracted_at kept."""
+def main_extract_text(spark: SparkSession, data_dir: str,
+                      mapping: dict[str, str | None] | None = None) -> DataFrame:
+    """The main extract as canonical text, position = row_no, extracted_at kept.
+
+    mapping names the header of each canonical field; by default headers are matched.
+    """
     raw = spread(read_table(spark, data_dir, MAIN_EXTRACT))
-    mapping = match_headers(raw.columns, with_weeks=True)
+    if mapping is None:
+        mapping = match_headers(raw.columns, with_weeks=True)
     return apply_mapping(raw, mapping, "row_no", keep=("extracted_at",))
 
 
@@ -38,12 +43,19 @@ def main_lines(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_DATE) -
     return featured_lines(main_extract_text(spark, data_dir), as_of, keep=("extracted_at",))
 
 
-def main_history(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_DATE) -> DataFrame:
-    """Scored history of the main extract, written once per session and read back."""
+def main_history(spark: SparkSession, data_dir: str, as_of: _dt.date = RUN_DATE,
+                 mapping: dict[str, str | None] | None = None) -> DataFrame:
+    """Scored history of the main extract, written once per session and read back.
+
+    Each run date and column mapping has a history of its own.
+    """
+    variant = "main"
+    if mapping is not None:
+        variant = "mapped-" + hashlib.sha256(repr(sorted(mapping.items())).encode()).hexdigest()
     return stored_history(
-        spark, table_path(data_dir, MAIN_EXTRACT), as_of, "main",
-        lambda: build_history(main_extract_text(spark, data_dir).drop("extracted_at"), as_of,
-                              stage_path=new_work_path(spark, "merged")))
+        spark, table_path(data_dir, MAIN_EXTRACT), as_of, variant,
+        lambda: build_history(main_extract_text(spark, data_dir, mapping).drop("extracted_at"),
+                              as_of, stage_path=new_work_path(spark, "merged")))
 
 
 def default_pool(spark: SparkSession, data_dir: str,
@@ -51,15 +63,3 @@ def default_pool(spark: SparkSession, data_dir: str,
     """History rows of the requested snapshot after the request's filters."""
     pool, _ = select_pool(main_history(spark, data_dir), request)
     return pool
-
-
-def pool_and_previous(spark: SparkSession, data_dir: str,
-                      request: PoolRequest = DEFAULT_POOL):
-    """(history, pool, its date, previous history date or None)."""
-    history = main_history(spark, data_dir)
-    pool, d = select_pool(history, request)
-    prev = None
-    if d is not None:
-        row = history.filter(F.col("data_date") < F.lit(d)).agg(F.max("data_date")).first()
-        prev = row[0] if row else None
-    return history, pool, d, prev

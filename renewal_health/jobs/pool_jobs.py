@@ -11,8 +11,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from renewal_health.config import AT_RISK_LEVELS, DEFAULT_POOL, DEFAULT_RENEWAL_MAX, SEGMENT_FIELDS
-from renewal_health.jobs.common import default_pool, main_history, pool_and_previous
+from renewal_health.config import (
+    AT_RISK_LEVELS, DEFAULT_POOL, DEFAULT_RENEWAL_MAX, SEGMENT_FIELDS, PoolRequest,
+)
+from renewal_health.jobs.common import default_pool, main_history
 from renewal_health.operators import history as H
 from renewal_health.operators import metrics as M
 from renewal_health.operators.history import build_history
@@ -83,36 +85,36 @@ COMPARISON_SCHEMA = (
     "delta_upsell bigint, delta_avg_coverage double")
 
 
-def comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default pool's summary against the same filters on the previous date.
+def comparison_table(history: DataFrame, request: PoolRequest = DEFAULT_POOL) -> DataFrame:
+    """The requested pool's summary against the same filters on the previous date.
 
     Both pools are summarised in one conditional aggregation over the two date
     partitions; no row when there is no earlier date.
     """
-    history, _, d, prev = pool_and_previous(spark, data_dir)
-    if d is None:
-        return spark.createDataFrame([], COMPARISON_SCHEMA)
-    if prev is None:
-        prev = d
-    window = F.col("renewal_days") <= DEFAULT_RENEWAL_MAX
-    both = history.filter(F.col("data_date").isin(d, prev))
-    agg = both.agg(*M.summary_columns(window & (F.col("data_date") == F.lit(d))),
-                   *M.summary_columns(window & (F.col("data_date") == F.lit(prev)),
+    day = H.resolve_snapshot(history, request.snapshot)
+    before = None
+    if day is not None:
+        before = H.latest_date(history.filter(F.col("data_date") < F.lit(day)))
+    if before is None:
+        return history.sparkSession.createDataFrame([], COMPARISON_SCHEMA)
+    wanted = H.pool_condition(request)
+    both = history.filter(F.col("data_date").isin(day, before))
+    agg = both.agg(*M.summary_columns(wanted & (F.col("data_date") == F.lit(day))),
+                   *M.summary_columns(wanted & (F.col("data_date") == F.lit(before)),
                                       prefix="prev_"))
-    out = M.with_deltas(agg, []).select(F.lit(prev).cast("date").alias("previous_date"), "*")
-    if prev == d:
-        return out.limit(0)
-    return out
+    return M.with_deltas(agg, []).select(F.lit(before).cast("date").alias("previous_date"), "*")
 
 
-def snapshot_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default pool against the previous snapshot: previous values and deltas."""
-    return comparison_table(spark, data_dir)
+def snapshot_comparison(spark: SparkSession, data_dir: str,
+                        request: PoolRequest = DEFAULT_POOL) -> DataFrame:
+    """The requested pool against the previous snapshot: previous values and deltas."""
+    return comparison_table(main_history(spark, data_dir), request)
 
 
-def delta_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def delta_direction(spark: SparkSession, data_dir: str,
+                    request: PoolRequest = DEFAULT_POOL) -> DataFrame:
     """Each week-over-week change marked up, down or flat, and good or bad."""
-    return M.delta_direction(comparison_table(spark, data_dir))
+    return M.delta_direction(comparison_table(main_history(spark, data_dir), request))
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:

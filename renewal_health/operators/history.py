@@ -38,31 +38,44 @@ HISTORY_SCHEMA = (
 )
 
 
-def _sorted_union(sets: str) -> Column:
-    return F.sort_array(F.array_distinct(F.flatten(F.col(sets))))
-
-
 def exact_mean(c: str) -> Column:
     """Mean of a double column that does not depend on the order of summation, so any
     partitioning (or an incremental rebuild of one date) gives the same double."""
     return exact_sum(c) / F.count(F.col(c))
 
 
+def _product_rows(lines: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+    """One row per place in a line's product lists, with `_package` and `_used`.
+
+    Only the first row of a line holds its other values, so aggregates over the rows are
+    those over the lines. A line without products has one row.
+    """
+    lists = F.arrays_zip("package_products", "used_products")
+    rows = lines.select("*", F.posexplode_outer(lists).alias("_place", "_products"))
+    first = F.coalesce(F.col("_place"), F.lit(0)) == 0
+    values = [c for c in lines.columns if c not in (*scope, *KEY)]
+    return rows.select(*scope, *KEY, F.when(first, 1).alias("_line"),
+                       *[F.when(first, F.col(c)).alias(c) for c in values],
+                       F.col("_products.package_products").alias("_package"),
+                       F.col("_products.used_products").alias("_used"))
+
+
 def merge_lines(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One aggregation per key: everything the merge rule needs, in one shuffle.
 
     Partial aggregation runs map-side, so a key holding a large share of all lines
-    (a group account) reaches the reducer as one partial row per map task.
+    (a group account) reaches the reducer as one partial row per map task, whose size
+    depends on the number of different products and not on the number of lines.
     Keeps `_lines` (line count), the first line's lists (`_first_package`,
-    `_first_used`) and the distinct product lists (`_package_sets`, `_used_sets`).
+    `_first_used`) and the distinct products (`_all_packaged`, `_all_used`).
     """
     first = F.min_by(F.struct(*FIRST_LINE_FIELDS, "package_products", "used_products"),
                      F.col("position"))
-    agg = lines.groupBy(*scope, *KEY).agg(
-        F.count(F.lit(1)).alias("_lines"),
+    agg = _product_rows(lines, scope).groupBy(*scope, *KEY).agg(
+        F.count("_line").alias("_lines"),
         first.alias("_first"),
-        F.collect_set("package_products").alias("_package_sets"),
-        F.collect_set("used_products").alias("_used_sets"),
+        F.sort_array(F.collect_set("_package")).alias("_all_packaged"),
+        F.sort_array(F.collect_set("_used")).alias("_all_used"),
         exact_sum("use_times").alias("use_times"),
         F.max("max_cnt").alias("max_cnt"),
         F.max("type_cnt").alias("type_cnt"),
@@ -78,7 +91,7 @@ def merge_lines(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
                       *[F.col(f"_first.{f}").alias(f) for f in FIRST_LINE_FIELDS],
                       F.col("_first.package_products").alias("_first_package"),
                       F.col("_first.used_products").alias("_first_used"),
-                      "_package_sets", "_used_sets", "use_times", "max_cnt", "type_cnt",
+                      "_all_packaged", "_all_used", "use_times", "max_cnt", "type_cnt",
                       "use_period", "max_success_day", "renewal_days", "annual_value",
                       "coverage", "idle_high_value", "two_week_trend")
 
@@ -91,9 +104,9 @@ def resolve_merge(merged: DataFrame, collapse: Column) -> DataFrame:
     """
     return merged.select(
         *[c for c in merged.columns if not c.startswith("_")],
-        F.when(collapse, _sorted_union("_package_sets"))
+        F.when(collapse, F.col("_all_packaged"))
          .otherwise(F.col("_first_package")).alias("package_products"),
-        F.when(collapse, _sorted_union("_used_sets"))
+        F.when(collapse, F.col("_all_used"))
          .otherwise(F.col("_first_used")).alias("used_products"),
     )
 
