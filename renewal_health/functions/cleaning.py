@@ -144,8 +144,12 @@ def split_products(c: Column | str) -> Column:
         F.array_remove(parts, ""))
 
 
+# Ids of lines without one begin with this.
+INVENTED_ID = "ROW-"
+
+
 def customer_key(c: Column | str, position: Column | str) -> Column:
     """The id as written, or 'ROW-<position>' when it is null or empty."""
     c = _col(c)
     return F.when(c.isNull() | (c == ""),
-                  F.concat(F.lit("ROW-"), _col(position).cast("string"))).otherwise(c)
+                  F.concat(F.lit(INVENTED_ID), _col(position).cast("string"))).otherwise(c)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renewal_health.config import (
-    AT_RISK_LEVELS, DEFAULT_POOL, DEFAULT_RENEWAL_MAX, SEGMENT_FIELDS, PoolRequest,
+    AT_RISK_LEVELS, DEFAULT_POOL, DEFAULT_RENEWAL_MAX, RISK_UPSELL, SEGMENT_FIELDS, PoolRequest,
 )
 from renewal_health.jobs.common import default_pool, main_history
 from renewal_health.operators import history as H
 from renewal_health.operators import metrics as M
+from renewal_health.operators import offers, retention
 from renewal_health.operators.history import build_history
 from renewal_health.sources.extracts import apply_mapping
 from renewal_health.sources.headers import match_headers
@@ -199,6 +200,17 @@ def customer_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("risk_level").isin(*AT_RISK_LEVELS)).alias("weeks_at_risk"))
 
 
+def risk_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per risk level, the share of customers still present any number of days later."""
+    return retention.risk_retention(main_history(spark, data_dir))
+
+
+def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to offer each customer that is due to renew or ready to buy more."""
+    candidates = default_pool(spark, data_dir).filter(F.col("risk_level") == RISK_UPSELL)
+    return offers.cross_sell_offers(H.latest_snapshot(main_history(spark, data_dir)), candidates)
+
+
 def extract_industry_rollup(raw: DataFrame, position: str, as_of: _dt.date) -> DataFrame:
     """Industry rollup of the default pool for any raw extract DataFrame.
 

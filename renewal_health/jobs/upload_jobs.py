@@ -11,6 +11,7 @@ from renewal_health.jobs.common import RUN_DATE, table_path
 from renewal_health.operators import metrics as M
 from renewal_health.operators.history import build_history
 from renewal_health.operators.store import stored_history
+from renewal_health.session import new_work_path
 from renewal_health.sources.extracts import read_table, spread
 from renewal_health.sources.uploads import canonical_lines, file_info, scan_cells
 
@@ -52,7 +53,8 @@ def upload_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored history of every file on its own (scope upload_id), stored once."""
     def build() -> DataFrame:
         lines = canonical_lines(_files(spark, data_dir))
-        return build_history(lines, RUN_DATE, scope=("upload_id",))
+        return build_history(lines, RUN_DATE, scope=("upload_id",),
+                             stage_path=new_work_path(spark, "merged-uploads"))
     return stored_history(spark, table_path(data_dir, UPLOADS), RUN_DATE, "uploads", build,
                           scope_schema="upload_id bigint")
 
@@ -111,5 +113,3 @@ def auto_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-

@@ -141,7 +141,7 @@ def score_history(merged: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     return with_risk(tiered).select(*scope, *HISTORY_COLUMNS)
 
 
-def build_history(text: DataFrame, as_of: _dt.date, scope: tuple[str, ...] = (),
+def build_history(text: DataFrame, as_of: _dt.date | Column, scope: tuple[str, ...] = (),
                   collapse: str = "auto", stage_path: str | None = None) -> DataFrame:
     """Canonical text lines -> scored history (clean, features, merge, tier, risk).
 

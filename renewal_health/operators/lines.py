@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewal_health.config import LABEL_FIELDS, PLAIN_NUMERIC_FIELDS, WEEK_FIELDS
@@ -17,9 +17,12 @@ from renewal_health.functions import cleaning as C
 from renewal_health.functions import scoring as S
 
 
-def clean_lines(text: DataFrame, as_of: _dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_lines(text: DataFrame, as_of: _dt.date | Column,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed canonical fields of every line; no line is dropped or merged.
 
+    Lines without a readable snapshot date get as_of, a date or one of the columns in keep.
+
     Supplied renewal and activity labels stay as raw text (renewal_type_raw,
     active_type_raw) for the band rules. The work is split into projections
     (strip, parse, finish) so that each cell is stripped and parsed once: Catalyst
@@ -75,6 +78,7 @@ def with_risk(df: DataFrame) -> DataFrame:
     })
 
 
-def featured_lines(text: DataFrame, as_of: _dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
+def featured_lines(text: DataFrame, as_of: _dt.date | Column,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """clean_lines followed by line_features."""
     return line_features(clean_lines(text, as_of, keep=keep))

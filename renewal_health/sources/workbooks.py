@@ -1,10 +1,10 @@
 """Spreadsheet workbooks (.xlsx): first sheet, row one as header.
 
-A folder of workbooks is listed with Spark's `binaryFile` source, and each
-workbook is decoded on an executor (`mapInPandas`) with the standard library's
+Workbooks come from a folder, listed with Spark's `binaryFile` source, or from a table's
+binary column. Each is decoded on an executor (`mapInPandas`) with the standard library's
 zipfile and XML parser: shared and inline strings, sparse cells, booleans and
-date-formatted serial numbers. The result has the same cell layout as uploaded
-CSV files, so the same mapping and history steps apply.
+date-formatted serial numbers. The result has the same layout as uploaded CSV files, so the
+same mapping and history steps apply.
 """
 
 from __future__ import annotations
@@ -12,13 +12,18 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import zlib
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from renewal_health.config import FIELDS, WEEK_FIELDS
+from renewal_health.sources.headers import match_headers
 from renewal_health.sources.uploads import NULL_TOKENS, unique_headers
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -29,7 +34,11 @@ _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
-WORKBOOK_CELL_SCHEMA = "path string, line_no int, column string, value string"
+# What a damaged workbook raises while it is decoded.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError,
+           ET.ParseError, LookupError, AttributeError, ValueError, OverflowError)
+UNREADABLE = "unreadable"
+NO_DATA_ROWS = "no data rows"
 
 
 def _column_index(ref: str) -> int:
@@ -79,6 +88,15 @@ def _serial_text(v: str) -> str:
     return when.isoformat(sep=" ")
 
 
+def _number_text(v: str) -> str:
+    """A number in plain digits, without exponent or closing zeros."""
+    try:
+        text = format(Decimal(v), "f")
+    except InvalidOperation:
+        return v
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
 def read_first_sheet(data: bytes) -> list[list[str | None]]:
     """The first sheet of an .xlsx workbook as rows of cell texts (None if empty)."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
@@ -106,6 +124,8 @@ def read_first_sheet(data: bytes) -> list[list[str | None]]:
                 value = "True" if v.text == "1" else "False"
             elif kind == "n" and int(c.get("s", "0")) in dates:
                 value = _serial_text(v.text)
+            elif kind == "n":
+                value = _number_text(v.text)
             else:
                 value = v.text
             cells[col] = value
@@ -116,32 +136,91 @@ def read_first_sheet(data: bytes) -> list[list[str | None]]:
     return [[rows[i].get(j) for j in range(width)] for i in sorted(rows)]
 
 
-def _workbook_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        paths, lines, cols, vals = [], [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                grid = read_first_sheet(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError):
-                continue
-            grid = [r for r in grid if any(v not in (None, "") for v in r)]
-            if not grid:
-                continue
-            header = unique_headers([h if h is not None else "" for h in grid[0]])
-            for n, row in enumerate(grid[1:], start=1):
-                for h, v in zip(header, row):
-                    paths.append(path)
-                    lines.append(n)
-                    cols.append(h)
-                    vals.append(None if v is None or v in NULL_TOKENS else v)
-        yield pd.DataFrame({"path": pd.Series(paths, dtype="object"),
-                            "line_no": pd.Series(lines, dtype="int32"),
-                            "column": pd.Series(cols, dtype="object"),
-                            "value": pd.Series(vals, dtype="object")})
+def read_table(content: bytes | None) -> tuple[list[str], list[list[str | None]], str | None]:
+    """(headers, data rows, problem) of a workbook's first sheet; null tokens become None.
+
+    problem is None, UNREADABLE or NO_DATA_ROWS. Rows without any text are left out.
+    """
+    try:
+        grid = read_first_sheet(bytes(content or b""))
+    except _DAMAGE:
+        return [], [], UNREADABLE
+    grid = [row for row in grid if any(v not in (None, "") for v in row)]
+    if not grid:
+        return [], [], NO_DATA_ROWS
+    headers = unique_headers([h or "" for h in grid[0]])
+    rows = [[None if v in NULL_TOKENS else v for v in row] for row in grid[1:]]
+    return headers, rows, None if rows else NO_DATA_ROWS
+
+
+def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for book, content in zip(batch["book"], batch["content"]):
+            headers, rows, _ = read_table(content)
+            yield pd.DataFrame(
+                [(book, n, header, value) for n, row in enumerate(rows, start=1)
+                 for header, value in zip(headers, row)],
+                columns=["book", "line_no", "column", "value"])
+
+
+def workbook_cells(books: DataFrame, id_col: str) -> DataFrame:
+    """(id_col, line_no, column, value) for each data row and header of `books`, a table
+    with the bytes of each workbook in `content`."""
+    kind = books.schema[id_col].dataType.simpleString()
+    cells = books.select(F.col(id_col).alias("book"), "content").mapInPandas(
+        _cells, f"book {kind}, line_no int, column string, value string")
+    return cells.withColumnRenamed("book", id_col)
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Cells (path, line_no, column, value) of every .xlsx workbook under folder."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder))
-    return files.select("path", "content").mapInPandas(_workbook_cells, WORKBOOK_CELL_SCHEMA)
+    return workbook_cells(files, "path")
+
+
+def _problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"workbook_id": batch["workbook_id"],
+                            "reason": [read_table(c)[2] for c in batch["content"]]})
+
+
+def workbook_problems(books: DataFrame) -> DataFrame:
+    """(workbook_id, reason) of the workbooks that give no lines."""
+    found = books.select("workbook_id", "content").mapInPandas(
+        _problems, "workbook_id bigint, reason string")
+    return found.filter(F.col("reason").isNotNull())
+
+
+def _field_headers(headers: list[str], fields, sources) -> dict[str, str | None]:
+    """The header of each field: as confirmed by the uploader, else by resemblance."""
+    if fields is None or not len(fields):
+        return match_headers(headers)
+    return dict(zip(fields, sources))
+
+
+def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = (*FIELDS, *WEEK_FIELDS)
+    for batch in batches:
+        for book in batch.itertuples(index=False):
+            headers, rows, _ = read_table(book.content)
+            mapping = _field_headers(headers, book.fields, book.sources)
+            place = {header: i for i, header in enumerate(headers)}
+            places = [place.get(mapping.get(name)) for name in names]
+            yield pd.DataFrame(
+                [(book.workbook_id, book.run_date, n,
+                  *[None if i is None else row[i] for i in places])
+                 for n, row in enumerate(rows, start=1)],
+                columns=["workbook_id", "run_date", "position", *names])
+
+
+def workbook_lines(books: DataFrame) -> DataFrame:
+    """Each data row projected onto the canonical fields and weeks, as text.
+
+    books: workbook_id, run_date, content and mapping, a list of (field, header) that alone
+    decides if it is not empty; the last entry of a field counts.
+    """
+    text = ", ".join(f"{name} string" for name in (*FIELDS, *WEEK_FIELDS))
+    return books.select("workbook_id", "run_date", "content", F.col("mapping.field").alias("fields"),
+                        F.col("mapping.header").alias("sources")).mapInPandas(
+        _lines, f"workbook_id bigint, run_date date, position bigint, {text}")

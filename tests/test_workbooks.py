@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
+import datetime as dt
 import io
 import os
 import zipfile
 
+from renewal_health.jobs import workbook_jobs
 from renewal_health.sources.workbooks import read_first_sheet, scan_workbooks
 
 # A hand-written two-sheet workbook (made up for the test); only the first sheet counts.
@@ -66,3 +69,25 @@ def test_scan_workbooks(spark, scratch):
     assert cells[(2, "使用次数")] is None
     assert cells[(2, "Unnamed: 2")] == "True"
     assert len(cells) == 8
+
+
+def test_histories_and_problems(spark, scratch):
+    book = base64.b64encode(_workbook()).decode()
+    uploaded = dt.datetime(2026, 9, 1, 12)
+    confirmed = [("customer_id", "数据日期"), ("customer_id", "客户代码"), ("use_times", "使用次数"),
+                 ("week_5", "使用次数"), ("industry", None), ("city_tier", "missing")]
+    rows = [(1, uploaded, book, []), (2, uploaded, book, confirmed), (3, uploaded, book[:400], []),
+            (4, uploaded, "no workbook", []), (5, None, None, None)]
+    spark.createDataFrame(rows, "workbook_id bigint, uploaded_at timestamp, content_base64 string, "
+                          "mapping array<struct<field:string,header:string>>").write.parquet(
+        f"{scratch}/upload_workbooks.parquet")
+    history = {(r["workbook_id"], r["customer_id"]): r
+               for r in workbook_jobs.ingest_workbooks(spark, scratch).collect()}
+    assert set(history) == {(1, "C1"), (1, "C2"), (2, "C1"), (2, "C2")}
+    assert history[1, "C1"]["data_date"] == dt.date(2026, 8, 15)
+    assert history[2, "C1"]["data_date"] == dt.date(2026, 9, 1)  # the mapping names no date
+    assert history[1, "C1"]["use_times"] == history[2, "C1"]["use_times"] == 12
+    assert history[1, "C1"]["two_week_trend"] == 0 != history[2, "C1"]["two_week_trend"]
+    problems = {r["workbook_id"]: r["reason"]
+                for r in workbook_jobs.empty_workbooks(spark, scratch).collect()}
+    assert problems == dict.fromkeys((3, 4, 5), "unreadable")
