@@ -243,19 +243,27 @@ def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     until the sets not yet compared are all in one component.
     """
     m, sizes = len(sets), np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(m), sizes)
-    ends = np.cumsum(sizes)
+    ends, lengths = np.cumsum(sizes), prefix_length(sizes)
     values, ids, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    ids = ids.astype(np.int32)
+    owner = np.repeat(np.arange(m, dtype=np.int32), sizes)
+    front = np.arange(len(ids), dtype=np.int32) < np.repeat(
+        (ends - sizes + lengths).astype(np.int32), sizes)
     prefixes = []
     for order in ((mixed(values), counts), (mixed(~values), counts), (mixed(values ^ _LOW),)):
-        rank = np.empty(len(values), np.int64)
-        rank[np.lexsort(order)] = np.arange(len(values))
-        ranked = rank[ids][np.lexsort((rank[ids], owner))]
-        front = np.arange(len(ids)) - (ends - sizes)[owner] < prefix_length(sizes)[owner]
-        tokens, owners = ranked[front], owner[front]
+        rank = np.empty(len(values), np.int32)
+        rank[np.lexsort(order)] = np.arange(len(values), dtype=np.int32)
+        # Owner and rank in one number, sorted in place: no further arrays of all tokens.
+        ranked = owner.astype(np.int64)
+        ranked <<= 32
+        ranked |= rank[ids]
+        ranked.sort()
+        ranked = ranked[front]
+        tokens, owners = ranked.astype(np.int32), (ranked >> 32).astype(np.int32)
         by_token = np.argsort(tokens, kind="stable")
         prefixes.append((tokens[by_token], owners[by_token],
-                         np.split(tokens, np.cumsum(prefix_length(sizes))[:-1])))
+                         np.split(tokens, np.cumsum(lengths)[:-1])))
+    del owner, front, ranked
     component, waiting, inside = np.arange(m), np.ones(m, bool), np.zeros(len(values), bool)
     pairs = []
     while True:
