@@ -129,7 +129,7 @@ def _shared_tokens(signatures: DataFrame, buckets: int) -> DataFrame:
         shared = classes[which] > 1
         rows = np.column_stack([owners[shared], (bucket << 32) + tokens[shared].astype(np.int64),
                                 classes[which][shared]])
-        home = (rows[:, 0].astype(np.uint64) % U64(buckets)).astype(np.int32)
+        home = np.mod(rows[:, 0], buckets).astype(np.int32)  # as pmod does, also below 0
         order = np.argsort(home, kind="stable")
         found, first = np.unique(home[order], return_index=True)
         parts = np.split(rows[order], first[1:]) if len(found) else []

@@ -99,7 +99,16 @@ def test_exact_duplicates_with_repeated_rows(docs):
     assert kept.count() == len({"".join(WORD.findall(t or "")) for t in TEXTS.values()})
 
 
-def test_near_duplicates(docs, monkeypatch):
+@pytest.fixture(params=[7, 8, 200])
+def shuffle_partitions(spark, request):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, request.param)
+    yield request.param
+    spark.conf.set(key, before)
+
+
+def test_near_duplicates(docs, shuffle_partitions, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TOKENS", 300)
     monkeypatch.setattr(near_duplicates, "POPULAR", 3)
     lower = {i: i + 32 for i in range(65, 91)}
