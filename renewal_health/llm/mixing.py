@@ -1,8 +1,8 @@
 """A sample of documents whose sources, languages and topics have given token shares.
 
 Iterative proportional fitting scales the token weight of every (source, language, topic)
-cell until all three marginals meet their targets; documents are then sampled with the
-probability of their cell.
+cell until all three marginals meet their targets; documents are then sampled as often as
+their cell asks for. Where that is more than once, they are repeated.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewal_health.llm.common import keep_rows, read_documents, staged
+from renewal_health.llm.common import join_on, read_documents, staged
 from renewal_health.llm.text_arrays import words_of
 
 OTHER = "(other)"
@@ -63,27 +63,23 @@ def rake(cells: pd.DataFrame, columns: list[str], targets: dict[str, pd.Series],
     return np.divide(weights * tokens.sum(), tokens, out=np.zeros_like(tokens), where=tokens > 0)
 
 
-def probabilities(factors: np.ndarray, tokens: np.ndarray, kept_share: float) -> np.ndarray:
-    """Sampling probabilities in proportion to the factors, up to 1 each, that keep
-    `kept_share` of all tokens on average (or all that have a factor, if those are fewer)."""
-    goal, low, high = kept_share * tokens.sum(), 1e-9, 1e9
-    for _ in range(100):
-        middle = (low * high) ** 0.5
-        if (np.minimum(1, factors * middle) * tokens).sum() < goal:
-            low = middle
-        else:
-            high = middle
-    return np.minimum(1, factors * high)
+def mean_copies(factors: np.ndarray, tokens: np.ndarray, kept_share: float) -> np.ndarray:
+    """How often to take each cell's documents on average: in proportion to the factors, so
+    that the sample has `kept_share` times all tokens. A limit of 1 would miss the targets."""
+    scaled = (factors * tokens).sum()
+    return factors * (kept_share * tokens.sum() / scaled if scaled > 0 else 0)
 
 
 def mix(docs: DataFrame, columns: list[str], targets: dict[str, dict[str, float]] | None = None,
         kept_share: float = KEPT_SHARE, values_per_column: int = 1_000,
         seed: int = 0) -> DataFrame:
-    """`docs` (id, tokens and `columns`) with factor, probability and sampled.
+    """`docs` (id, tokens and `columns`) with factor, mean_copies, copies and sampled.
+
+    `copies` is how often the sample has the row: `mean_copies`, rounded up or down at random.
 
     Without given targets a column's shares are tempered. The `values_per_column` values
     with the most tokens are raked one by one, all others together as OTHER, so the cells
-    are few however many values there are; null is a value of its own. A row is sampled by
+    are few however many values there are; null is a value of its own. A row is rounded by
     a hash of its id, so repeated rows and repeated runs agree. Rows without tokens count
     as one token. An empty table gives no rows.
     """
@@ -103,14 +99,16 @@ def mix(docs: DataFrame, columns: list[str], targets: dict[str, dict[str, float]
         if given[column].empty:
             given[column] = tempered(cells.groupby(f"_{column}")["tokens"].sum())
     factors = rake(cells, keys, {f"_{c}": t for c, t in given.items()})
-    chances = probabilities(factors, cells["tokens"].to_numpy(float), kept_share)
-    schema = ", ".join(f"{k} string" for k in keys) + ", factor double, probability double"
+    copies = mean_copies(factors, cells["tokens"].to_numpy(float), kept_share)
+    schema = ", ".join(f"{k} string" for k in keys) + ", factor double, mean_copies double"
     plan = spark.createDataFrame(
         [(*row, float(f), float(p)) for row, f, p in zip(
-            cells[keys].itertuples(index=False), factors, chances)], schema)
+            cells[keys].itertuples(index=False), factors, copies)], schema)
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    whole = F.floor("mean_copies")
     return (named.join(plan, keys).drop(*keys)
-            .withColumn("sampled", draw < F.col("probability")))
+            .withColumn("copies", (whole + (draw < F.col("mean_copies") - whole).cast("int")).cast("int"))
+            .withColumn("sampled", F.col("copies") > 0))
 
 
 def with_topics(docs: DataFrame, carried: dict[str, Column], text_col: str = "text",
@@ -159,8 +157,16 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def sample_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs`, unchanged, that the mix samples."""
-    return keep_rows(docs, mixed_documents(docs, id_col, text_col).filter("sampled"), id_col)
+    """The rows of `docs`, unchanged, each as often as the mix samples it."""
+    return repeated(docs, mixed_documents(docs, id_col, text_col), id_col)
+
+
+def repeated(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of `docs` by the copies in `mixed`; of rows with one id, the most copies count."""
+    copies = mixed.filter("sampled").groupBy(id_col).agg(F.max("copies").alias("_copies"))
+    return (join_on(docs, copies, id_col, "inner")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .drop("_copies", "_copy"))
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,6 +246,22 @@ def test_mix_meets_its_targets(spark):
     assert abs(kept[kept["source"] == "big"]["tokens"].sum() / total - 0.8) < 0.03
 
 
+def test_mix_meets_its_targets_on_skewed_data(spark):
+    rows = [(i, 20 + i % 7, "hot" if i % 3 == 0 else f"s{i % 19}", "en" if i % 8 < 5 else f"l{i % 3}")
+            for i in range(30_000)]
+    docs = spark.createDataFrame(rows, "id long, tokens long, source string, lang string")
+    mixed = mixing.mix(docs, ["source", "lang"])
+    kept = mixing.repeated(docs, mixed, "id")
+    assert kept.columns == docs.columns
+    before, after = docs.toPandas(), kept.toPandas()
+    total = after["tokens"].sum()
+    assert abs(total / before["tokens"].sum() - mixing.KEPT_SHARE) < 0.02
+    for column in ("source", "lang"):
+        target = mixing.tempered(before.groupby(column)["tokens"].sum())
+        share = after.groupby(column)["tokens"].sum() / total
+        assert (share - target).abs().max() < 0.01
+
+
 def test_shards_are_balanced(docs):
     many = docs.withColumn("doc_id", F.explode(F.array(*[F.col("doc_id") + 100 * k for k in range(40)])))
     many = many.filter("length(text) < 50000 or text is null")
