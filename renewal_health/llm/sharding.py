@@ -1,8 +1,8 @@
 """Shards with equal bytes, words and rows at once, by vector bin packing.
 
-Documents with equal texts form a group. Groups are gathered into a bounded number of
-bundles; groups that are heavy by themselves are cut into pieces of bounded weight. Each
-bundle then goes to the shard whose remaining capacity has the highest dot product with
+Documents with equal texts form a group. Light groups are gathered into a bounded number of
+bundles, and each heavy group is a bundle of its own. Only a group that outweighs a shard's
+fair share is cut, into pieces of bounded weight. Each bundle then goes to the shard whose remaining capacity has the highest dot product with
 the bundle's (bytes, words, rows).
 """
 
@@ -41,8 +41,8 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id",
     """One row per row of `docs`: id, size, words, text_crc32, shard, slot.
 
     `size` is the text's UTF-8 bytes plus 1; null and empty texts have size 1 and no
-    words. Equal texts share a shard unless their group outweighs a bundle; then the group
-    is spread. `slot` numbers a shard's rows from 0 without gaps. Repeated rows count and
+    words. Equal texts share a shard unless their group outweighs a shard's fair share of
+    the bytes; then the group is spread. `slot` numbers a shard's rows from 0 without gaps. Repeated rows count and
     get slots like any other; an empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -58,15 +58,17 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id",
     # At most `count` groups can weigh more than this, so what is listed here is bounded.
     limit = max(1, total // count)
     heavy = (rows.groupBy("content").agg(F.sum("size").alias("weight"))
-             .filter(F.col("weight") > limit)
-             .select(F.col("content").alias("_content"),
-                     F.ceil(F.col("weight") / limit).alias("pieces")))
-    bundled = staged(rows.join(heavy, F.col("content") == F.col("_content"), "left").select(
+             .filter(F.col("weight") > limit).orderBy("content").toPandas())
+    pieces = np.where(heavy["weight"] * shards > total, -(-heavy["weight"] // limit), 1)
+    first = count + np.cumsum(pieces) - pieces
+    own = spark.createDataFrame(
+        [(int(c), int(f), int(p)) for c, f, p in zip(heavy["content"], first, pieces)],
+        "_content long, first long, pieces long")
+    bundled = staged(rows.join(F.broadcast(own), F.col("content") == F.col("_content"), "left").select(
         "id", "size", "words", "text_crc32", "row",
-        F.when(F.col("pieces").isNull(), F.pmod("content", F.lit(count)))
-        .otherwise(count + F.pmod(F.xxhash64("content", F.pmod(F.xxhash64("id", "row"),
-                                                               F.col("pieces"))),
-                                  F.lit(4 * count))).alias("bundle")), "shard-bundles")
+        F.when(F.col("first").isNull(), F.pmod("content", F.lit(count)))
+        .otherwise(F.col("first") + F.pmod(F.xxhash64("id", "row"), F.col("pieces")))
+        .alias("bundle")), "shard-bundles")
     weights = bundled.groupBy("bundle").agg(*sums).orderBy("bundle").toPandas()
     chosen = place(weights[["size", "words", "n"]].to_numpy(float), shards)
     plan = spark.createDataFrame(

@@ -273,6 +273,17 @@ def test_shards_are_balanced(docs):
     assert all(r["n"] == r["slots"] == r["last"] + 1 for r in shards)
 
 
+def test_shards_keep_equal_texts_together(spark):
+    # Made-up texts: 300 groups of 1 to 40 copies, and one group larger than a shard.
+    texts = [f"{g} " * 50 for g in range(300) for _ in range(1 + g % 40)] + ["large " * 40] * 3_000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.balanced_shards(docs, 8).join(docs, "doc_id")
+    spread = rows.groupBy("text").agg(F.countDistinct("shard").alias("shards")).filter("shards > 1")
+    assert [r["text"][:5] for r in spread.collect()] == ["large"]
+    sizes = [r["n"] for r in rows.groupBy("shard").agg(F.sum("size").alias("n")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.02 * min(sizes)
+
+
 def test_empty_table(docs, labels):
     none = docs.limit(0)
     tokenizer = read_tokenizer()
