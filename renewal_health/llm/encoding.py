@@ -40,12 +40,13 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         parts = json.loads(definition)
         before = parts.get("pre_tokenizer") or {}
         self._by_piece = (parts.get("normalizer") is None and before.get("type") == "ByteLevel"
                           and before.get("use_regex", True)
-                          and not before.get("add_prefix_space"))
+                          and not before.get("add_prefix_space")
+                          and not any(" " in t["content"] or t.get("lstrip") or t.get("rstrip")
+                                      for t in parts.get("added_tokens") or []))
         vocabulary = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self._opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True

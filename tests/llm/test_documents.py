@@ -40,7 +40,8 @@ def _texts() -> dict[int, str | None]:
             words[at:at] = passage * draw.choice([1, 2])
         texts[i] = draw.choice([" ", "\n", "  "]).join(words)
     texts |= {90: None, 91: "", 92: " \n ", 93: texts[3], 94: "\t" + texts[3].upper(),
-              95: "same " * 30_000, 96: "a\n\na\nb # a", 97: "x" * 100_000}
+              95: "same " * 30_000, 96: "a\n\na\nb # a", 97: "x" * 100_000,
+              98: "a <|endoftext|> b<|endoftext|>c  <|endoftext|>\n<|endoftext|> d"}
     return texts
 
 
