@@ -9,7 +9,7 @@ No pair of sources is written down per term.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +30,7 @@ ENTRIES_PER_TASK = 1_000_000
 
 # In UTF-8, letters of ASCII and all other characters.
 _TERM = re.compile(rb"[a-z\x80-\xff]+")
-_HELD_TERMS = 200_000
+_HELD_TERMS = 500_000
 
 
 def term_counts(docs: DataFrame, text_col: str, lang_col: str, source_col: str) -> DataFrame:
@@ -39,28 +39,33 @@ def term_counts(docs: DataFrame, text_col: str, lang_col: str, source_col: str)
                         ("occurrences", pa.int64()), ("documents", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
-        found: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            keys = list(found)
-            columns = [[k[0] for k in keys], [k[1] for k in keys],
-                       [None if k[2] is None else k[2].decode() for k in keys],
-                       [total[k] for k in keys], [found[k] for k in keys]]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        total: defaultdict = defaultdict(Counter)
+        found: defaultdict = defaultdict(Counter)
+        held = 0
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for group, documents in found.items():
+                occurrences = total[group]
+                terms = pa.array([None, *documents], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([
+                    *(pa.array([name], pa.string()).take(pa.array(np.zeros(len(terms), np.int64)))
+                      for name in group), terms,
+                    pa.array([0, *map(occurrences.__getitem__, documents)], pa.int64()),
+                    pa.array([0, *documents.values()], pa.int64())], schema=schema)
 
         for batch in batches:
-            for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-                found[lang, source, None] += 1
-                for term, n in Counter(_TERM.findall(text.encode().lower())).items():
-                    total[lang, source, term] += n
-                    found[lang, source, term] += 1
-                if len(found) > _HELD_TERMS:
-                    yield rows()
+            for *group, text in zip(*(c.to_pylist() for c in batch.columns)):
+                terms, documents = _TERM.findall(text.encode().lower()), found[tuple(group)]
+                held -= len(documents)
+                total[tuple(group)].update(terms)
+                documents.update(set(terms))
+                held += len(documents)
+                if held > _HELD_TERMS:
+                    yield from rows()
                     total.clear()
                     found.clear()
-        yield rows()
+                    held = 0
+        yield from rows()
 
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit(""))
                           for c in (lang_col, source_col, text_col)])
