@@ -265,7 +265,7 @@ def with_deltas(j: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def delta_direction(comparison: DataFrame) -> DataFrame:
+def delta_direction(comparison: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per metric: delta, direction (up/down/flat), good, shown text."""
     rows = []
     for m in SUMMARY_METRICS:
@@ -284,31 +284,31 @@ def delta_direction(comparison: DataFrame) -> DataFrame:
         rows.append(F.struct(F.lit(m).alias("metric"), F.lit(CHANGE_LABELS[m]).alias("label"),
                              d.alias("delta"), direction.alias("direction"),
                              good.alias("good"), shown.alias("shown")))
-    return comparison.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    return comparison.select(*by, F.explode(F.array(*rows)).alias("_r")).select(*by, "_r.*")
 
 
 # ----------------------------------------------------------------------------
 # Chart series
 
 def chart_series(products: DataFrame, risk: DataFrame, segments: DataFrame,
-                 segment_field: str = "industry") -> DataFrame:
+                 segment_field: str | None = "industry", by: tuple[str, ...] = ()) -> DataFrame:
     """(chart, position, label, value) behind the report charts.
 
     Products by use_times ascending, risk levels in fixed order, a dimension's
-    segments by high_risk ascending; ties by label. Each input has one row per
-    product, level or segment value, so the windows run over small tables.
+    segments by high_risk ascending; ties by label. Without a segment_field every dimension
+    of `segments` has a chart. Each input has one row per product, level or segment value,
+    so the windows run over small tables.
     """
-    p = products.select(F.lit("products").alias("chart"), F.col("product").alias("label"),
-                        F.col("use_times").cast("double").alias("value"),
-                        F.col("use_times").cast("double").alias("_o"))
-    r = risk.select(F.lit("risk").alias("chart"), F.col("risk_level").alias("label"),
-                    F.col("customers").cast("double").alias("value"),
-                    F.col("position").cast("double").alias("_o"))
-    s = segments.filter(F.col("field") == segment_field).select(
-        F.lit(f"segment:{segment_field}").alias("chart"), F.col("value").alias("label"),
-        F.col("high_risk").cast("double").alias("value"),
-        F.col("high_risk").cast("double").alias("_o"))
-    allrows = p.unionByName(r).unionByName(s)
-    w = Window.partitionBy("chart").orderBy("_o", "label")
-    return allrows.select("chart", F.row_number().over(w).cast("int").alias("position"),
+    def series(df: DataFrame, chart: Column, label: str, value: str, order: str) -> DataFrame:
+        return df.select(*by, chart.alias("chart"), F.col(label).alias("label"),
+                         F.col(value).cast("double").alias("value"),
+                         F.col(order).cast("double").alias("_o"))
+
+    if segment_field is not None:
+        segments = segments.filter(F.col("field") == segment_field)
+    allrows = series(products, F.lit("products"), "product", "use_times", "use_times").unionByName(
+        series(risk, F.lit("risk"), "risk_level", "customers", "position")).unionByName(
+        series(segments, F.concat(F.lit("segment:"), "field"), "value", "high_risk", "high_risk"))
+    w = Window.partitionBy(*by, "chart").orderBy("_o", "label")
+    return allrows.select(*by, "chart", F.row_number().over(w).cast("int").alias("position"),
                           "label", "value")
