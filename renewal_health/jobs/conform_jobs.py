@@ -9,7 +9,7 @@ from renewal_health.config import FIELDS
 from renewal_health.jobs.common import MAIN_EXTRACT, REGIONAL_EXTRACT, RUN_DATE, table_path
 from renewal_health.jobs.upload_jobs import UPLOADS, upload_header_mapping
 from renewal_health.operators.history import build_history
-from renewal_health.operators.ranking import running_totals
+from renewal_health.operators.numbering import with_invented_ids
 from renewal_health.operators.store import stored_history
 from renewal_health.session import new_work_path
 from renewal_health.sources.extracts import apply_mapping as project
@@ -40,34 +40,16 @@ def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.unionByName(files)
 
 
-def line_ranks(df: DataFrame, order: str) -> tuple[DataFrame, int]:
-    """Add `rank` (1-based position by `order`, unique) and return the row count.
-
-    Positions already numbered 1..n are used as they are (one small aggregate checks
-    that); otherwise ranks come from bucketed running counts, never one global sort.
-    """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                   F.count(F.lit(1)).alias("n"), F.count_distinct(order).alias("k")).first()
-    n = int(stats["n"] or 0)
-    if n == 0 or (stats["lo"] == 1 and stats["hi"] == n and stats["k"] == n):
-        return df.withColumn("rank", F.col(order).cast("bigint")), n
-    ranked = running_totals(df.withColumn("_one", F.lit(1)), [], order, "_one", out="rank")
-    return ranked.drop("_one"), n
-
-
 def conformed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both layouts mapped by header matching, then unioned in input order: main
-    extract lines by row_no, then regional lines by line_no (position = rank)."""
-    main = spread(read_table(spark, data_dir, MAIN_EXTRACT))
-    regional = spread(read_table(spark, data_dir, REGIONAL_EXTRACT))
-    main_text = project(main, match_headers(main.columns, with_weeks=True), "row_no")
-    regional_text = project(regional, match_headers(regional.columns, with_weeks=True),
-                            "line_no")
-    main_ranked, n_main = line_ranks(main_text, "position")
-    regional_ranked, _ = line_ranks(regional_text, "position")
-    return main_ranked.drop("position").withColumnRenamed("rank", "position").unionByName(
-        regional_ranked.drop("position").withColumn("position", F.col("rank") + F.lit(n_main))
-        .drop("rank"))
+    """Both layouts mapped by header matching, in input order: main extract lines by row_no,
+    then regional lines by line_no. Lines without a customer get their place as an id."""
+    parts = []
+    for source, (name, number) in enumerate(((MAIN_EXTRACT, "row_no"), (REGIONAL_EXTRACT, "line_no"))):
+        raw = spread(read_table(spark, data_dir, name))
+        text = project(raw, match_headers(raw.columns, with_weeks=True), number)
+        parts.append(text.withColumn("position", F.struct(
+            F.lit(source).alias("source"), F.col("position").alias("number"))))
+    return with_invented_ids(parts[0].unionByName(parts[1]))
 
 
 def conform_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

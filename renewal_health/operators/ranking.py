@@ -1,10 +1,8 @@
-"""Exact running totals and value tiers without a window over a whole snapshot.
+"""Exact value tiers without sorting a snapshot.
 
-A window partitioned by snapshot date would sort one date's rows in one task. Here
-the ordered values are cut into range buckets from approximate quantiles: each bucket
-is summed on its own task, and only the per-bucket totals (a few hundred rows per
-group) go through a second, tiny window. The result is exact; the quantiles only
-decide how the work is split.
+A tier ends at some percentile of the contract values. A quantile sketch gives two values
+that enclose it, a few thousandths of the rows apart. Rows outside are only counted, so that
+just the distinct values between the two are ranked.
 """
 
 from __future__ import annotations
@@ -12,72 +10,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewal_health.config import TIER_HIGH, TIER_KEY, TIER_STANDARD
+from renewal_health.config import TIER_CUTS, TIER_HIGH, TIER_KEY, TIER_STANDARD
 from renewal_health.session import written
 
-# About this many rows are summed by one task.
-ROWS_PER_BUCKET = 100_000
-
-
-def _bucket_of(order: str, edges: Column) -> Column:
-    return F.size(F.filter(edges, lambda e: e < F.col(order)))
-
-
-def running_totals(df: DataFrame, groups: list[str], order: str, weight: str,
-                   out: str = "running_total", buckets: int | None = None) -> DataFrame:
-    """Add `out` = sum of `weight` over rows of the same group with order <= this row's.
-
-    `order` must be unique within a group (aggregate ties first). The number of range
-    buckets per group follows the number of rows unless it is given. Without groups the
-    bucket edges (buckets - 1 numbers) are inlined as a literal array.
-    """
-    if buckets is None:
-        buckets = -(-df.count() // ROWS_PER_BUCKET) + 1
-    probs = [i / buckets for i in range(1, buckets)]
-    edge_agg = F.percentile_approx(order, probs, 10 * buckets).alias("_edges")
-    if groups:
-        edges = written(df.groupBy(*groups).agg(edge_agg), "rank-edges")
-        bucketed = df.join(edges, groups, "left").withColumn(
-            "_bucket", _bucket_of(order, F.col("_edges"))).drop("_edges")
-    else:
-        row = df.agg(edge_agg).first()
-        values = list(row["_edges"] or []) if row else []
-        lit_edges = F.array(*[F.lit(v) for v in values]) if values else F.array()
-        bucketed = df.withColumn("_bucket", _bucket_of(order, lit_edges))
-    local = Window.partitionBy(*groups, "_bucket").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    bucketed = bucketed.withColumn("_local", F.sum(weight).over(local))
-    totals = bucketed.groupBy(*groups, "_bucket").agg(F.sum(weight).alias("_bucket_total"))
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.withColumn(
-        "_offset", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0))
-    ).drop("_bucket_total")
-    return (bucketed.join(offsets, [*groups, "_bucket"], "left")
-            .withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_bucket", "_local", "_offset"))
+# A sketch's value may be off by one row in so many.
+SKETCH_ACCURACY = 10_000
 
 
 def tier_cutoffs(rows: DataFrame, groups: list[str], value: str = "annual_value") -> DataFrame:
-    """Per group, the largest values still inside the two lower tiers.
+    """Per group, the largest values still inside the two lower tiers (null if none is).
 
-    Ties are counted first, and bucketed running totals rank the distinct values, so no
-    task sorts a whole date. The result, one row per group, is written: joins with it are
-    broadcast joins and leave the ranked rows where they are.
-
-    With ties sharing their mean rank, a value with t ties and c rows at or below it
-    has percentile p = (2c - t + 1) / (2n). p <= 0.5 iff m <= n and p <= 0.8 iff
-    5m <= 8n, where m = 2c - t + 1; m rises with the value, so each tier is a range.
+    With ties sharing their mean rank, a value with t ties and c rows at or below it has
+    percentile p = (2c - t + 1) / (2n). It rises with the value, so each tier is a range.
+    The result, one row per group, is written: joins with it leave large tables in place.
     """
-    counts = written(rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_ties")),
-                     "value-ties")
-    sizes = written(counts.groupBy(*groups).agg(F.sum("_ties").alias("_n")), "group-sizes")
-    cum = running_totals(counts, groups, value, "_ties", out="_cum").join(sizes, groups, "left")
-    m = 2 * F.col("_cum") - F.col("_ties") + 1
-    cuts = cum.groupBy(*groups).agg(
-        F.max(F.when(m <= F.col("_n"), F.col(value))).alias("_cut_standard"),
-        F.max(F.when(5 * m <= 8 * F.col("_n"), F.col(value))).alias("_cut_key"))
-    return written(cuts, "tier-cuts")
+    v = F.col(value)
+    around = [min(1.0, max(0.0, cut + side * 2 / SKETCH_ACCURACY))
+              for cut in TIER_CUTS for side in (-1, 1)]
+    edges = written(rows.groupBy(*groups).agg(
+        F.percentile_approx(value, around, SKETCH_ACCURACY).alias("_edges")), "tier-edges")
+    low, low_end, high, high_end = (F.col("_edges")[i] for i in range(4))
+    near = v.between(low, low_end) | v.between(high, high_end)
+    # Zones without single values: 0 below both cuts, 1 between them, 2 above both.
+    zone = F.when(~near, F.when(v < low, 0).when(v < high, 1).otherwise(2))
+    counts = rows.join(edges, groups).groupBy(
+        *groups, zone.alias("_zone"), F.when(near, v).alias("_value")).agg(
+        F.max(value).alias("_last"), F.count("*").alias("_ties"))
+    whole = Window.partitionBy(*groups)
+    up_to = whole.orderBy("_last").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(*groups, "_zone", "_last", F.sum("_ties").over(whole).alias("_n"),
+                           (2 * F.sum("_ties").over(up_to) - F.col("_ties") + 1).alias("_m"))
+    single = F.col("_zone").isNull()
+    standard = (F.col("_zone") == 0) | (single & (F.col("_m") <= F.col("_n")))
+    key = (F.col("_zone") <= 1) | (single & (5 * F.col("_m") <= 8 * F.col("_n")))
+    return written(ranked.groupBy(*groups).agg(
+        F.max(F.when(standard, F.col("_last"))).alias("_cut_standard"),
+        F.max(F.when(key, F.col("_last"))).alias("_cut_key")), "tier-cuts")
 
 
 def tier_from_cuts(v: Column, cut_standard: Column, cut_key: Column) -> Column:

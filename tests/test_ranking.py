@@ -1,4 +1,4 @@
-"""Exact tiers: bucketed running totals agree with pandas."""
+"""Exact tiers agree with pandas, and places of lines with counting."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from renewal_health.operators import ranking
+from renewal_health.operators.numbering import with_invented_ids
 
 
 def _pandas_tiers(rows):
@@ -17,9 +19,9 @@ def _pandas_tiers(rows):
     return dict(zip(df["id"], df["tier"]))
 
 
-@pytest.mark.parametrize("rows_per_bucket", [100_000, 50])
-def test_tiers_match_average_rank(spark, monkeypatch, rows_per_bucket):
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", rows_per_bucket)
+@pytest.mark.parametrize("accuracy", [10_000, 10])
+def test_tiers_match_average_rank(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(ranking, "SKETCH_ACCURACY", accuracy)
     rnd = random.Random(11)
     rows = []
     for i in range(3000):
@@ -34,11 +36,15 @@ def test_tiers_match_average_rank(spark, monkeypatch, rows_per_bucket):
     assert got[0] == "高价值" and got[5000] == "重点"
 
 
-def test_running_totals_without_groups(spark):
-    df = spark.createDataFrame([(i, i % 3) for i in range(1, 2001)], "k long, w long")
-    out = {r["k"]: r["running_total"] for r in
-           ranking.running_totals(df, [], "k", "w", buckets=16).collect()}
-    total = 0
-    for k in range(1, 2001):
-        total += k % 3
-        assert out[k] == total
+def test_places_of_unnamed_lines(spark):
+    """Line numbers with gaps, also from 0 and over several blocks, in two sources."""
+    rnd = random.Random(2)
+    rows = [(source, n, rnd.choice(["c", "", None]))
+            for source, size in ((0, 300_000), (1, 70_000)) for n in rnd.sample(range(size), 2_000)]
+    rows += [(1, 0, None)] if (1, 0) not in {r[:2] for r in rows} else []
+    lines = spark.createDataFrame(rows, "source int, number long, customer_id string").select(
+        F.struct("source", "number").alias("position"), "customer_id").repartition(7)
+    got = {tuple(r["position"]): r["customer_id"] for r in with_invented_ids(lines).collect()}
+    assert len(got) == len(rows)
+    for place, (source, number, customer) in enumerate(sorted(rows, key=lambda r: r[:2]), 1):
+        assert got[source, number] == (customer or f"ROW-{place}")
