@@ -19,9 +19,6 @@ from renewal_health.config import NOT_PROVIDED, PRODUCT_DELIMITERS
 WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                + "".join(chr(c) for c in range(0x2000, 0x200B))
                + "\u2028\u2029\u202f\u205f\u3000")
-# A plain decimal number: optional sign, digits with optional fraction or a fraction
-# alone, optional exponent. Thousands separators, units and words are not numbers.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Dates: yyyy-M-d with '-', '/' or '.' separators, or yyyyMMdd.
 _DATE_SEPARATED = r"^(\d{4})[-/.](\d{1,2})[-/.](\d{1,2})$"
 _DATE_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
@@ -58,8 +55,8 @@ _CAST_ONLY_LETTERS = ("d", "D", "f", "F", "x", "X")
 def parse_number(stripped: Column | str) -> Column:
     """Stripped text -> double when it is a plain decimal number, else null.
 
-    Equivalent to matching NUMBER_PATTERN and casting, but cheaper: the cast itself
-    rejects every malformed arrangement of digits, signs, points and exponents, and
+    That is an optional sign, digits with or without a fraction, and an optional exponent.
+    The cast rejects every malformed arrangement of these, also separators and units, and
     the few extra forms it accepts are excluded by their letters. May be infinite
     for an overflowing exponent or NaN; see finite().
     """

@@ -35,7 +35,7 @@ def empty_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight data lines of each file, nulls shown as empty text."""
-    cells = scan_cells(_files(spark, data_dir)).filter(F.col("line_no") <= PREVIEW_LINES)
+    cells = scan_cells(_files(spark, data_dir), PREVIEW_LINES)
     return cells.select("upload_id", "line_no", "column",
                         F.coalesce("value", F.lit("")).alias("value"))
 

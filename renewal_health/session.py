@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
+# The folder of each local application that has no such setting.
+_local_folders: dict[str, str] = {}
 
 
 def app_id(spark: SparkSession) -> str:
@@ -31,8 +33,8 @@ def work_dir(spark: SparkSession) -> str:
     if not base:
         if not _is_local(spark):
             raise ValueError(f"set {_CHECKPOINT_CONF} to a folder all executors share")
-        base = tempfile.mkdtemp(prefix="renewal-health-")
-        spark.conf.set(_CHECKPOINT_CONF, base)
+        base = _local_folders.get(app_id(spark)) or _local_folders.setdefault(
+            app_id(spark), tempfile.mkdtemp(prefix="renewal-health-"))
     return f"{base.rstrip('/')}/renewal_health/{app_id(spark)}"
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -54,8 +56,10 @@ def unique_headers(names: list[str]) -> list[str]:
     return out
 
 
-def parse_csv_text(body: str | None) -> tuple[list[str] | None, list[list[str | None]]]:
-    """(header, data lines) of one CSV text; header None when the text has none.
+def parse_csv_text(body: str | None, limit: int | None = None
+                   ) -> tuple[list[str] | None, list[list[str | None]]]:
+    """(header, data lines) of one CSV text; header None when the text has none. With a
+    limit, reading stops after so many data lines.
 
     A leading byte-order mark is dropped; LF or CRLF ends lines; double-quoted fields
     may hold delimiters, line breaks and doubled quotes; empty lines are skipped.
@@ -67,7 +71,8 @@ def parse_csv_text(body: str | None) -> tuple[list[str] | None, list[list[str |
     csv.field_size_limit(max(csv.field_size_limit(), len(body) + 1))
     text = body[1:] if body.startswith("\ufeff") else body
     try:
-        rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
+        lines = filter(None, csv.reader(io.StringIO(text, newline=""), strict=False))
+        rows = list(islice(lines, None if limit is None else limit + 1))
     except csv.Error:
         return None, []
     if not rows:
@@ -82,11 +87,11 @@ def parse_csv_text(body: str | None) -> tuple[list[str] | None, list[list[str |
     return header, data
 
 
-def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cells(batches: Iterator[pd.DataFrame], limit: int | None) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         ids, lines, cols, vals = [], [], [], []
         for uid, body in zip(pdf["upload_id"], pdf["body"]):
-            header, data = parse_csv_text(body)
+            header, data = parse_csv_text(body, limit)
             if header is None:
                 continue
             for n, cells in enumerate(data, start=1):
@@ -147,9 +152,10 @@ def _bodies(files: DataFrame) -> DataFrame:
     return files.select(F.col("upload_id").cast("bigint"), "body")
 
 
-def scan_cells(files: DataFrame) -> DataFrame:
-    """One row per (upload_id, data line, header column) with the raw cell text."""
-    return _bodies(files).mapInPandas(_cells, CELL_SCHEMA)
+def scan_cells(files: DataFrame, limit: int | None = None) -> DataFrame:
+    """One row per (upload_id, data line, header column) with the raw cell text, of the
+    first `limit` data lines if given."""
+    return _bodies(files).mapInPandas(partial(_cells, limit=limit), CELL_SCHEMA)
 
 
 def file_info(files: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Workbooks come from a folder, listed with Spark's `binaryFile` source, or from a table's
 binary column. Each is decoded on an executor (`mapInPandas`) with the standard library's
 zipfile and XML parser: shared and inline strings, sparse cells, booleans and
-date-formatted serial numbers. The result has the same layout as uploaded CSV files, so the
+date-formatted serial numbers. Sheets are read row by row. The result has the same layout as uploaded CSV files, so the
 same mapping and history steps apply.
 """
 
@@ -31,7 +31,6 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
-_EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 # What a damaged workbook raises while it is decoded.
@@ -41,6 +40,22 @@ UNREADABLE = "unreadable"
 NO_DATA_ROWS = "no data rows"
 
 
+def _tag(name: str) -> str:
+    return f"{{{_NS['m']}}}{name}"
+
+
+def _elements(z: zipfile.ZipFile, path: str, name: str) -> Iterator[ET.Element]:
+    """The elements of one name in a part of the workbook, each dropped after use."""
+    with z.open(path) as part:
+        events = ET.iterparse(part, ("start", "end"))
+        _, root = next(events)
+        for event, node in events:
+            if event == "end" and node.tag == _tag(name):
+                yield node
+                root.clear()
+                node.clear()
+
+
 def _column_index(ref: str) -> int:
     letters = _CELL_REF.match(ref).group(1)
     n = 0
@@ -49,20 +64,26 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+def _text(node: ET.Element) -> str:
+    """The text of a string as it is shown: plain or in runs, without phonetic hints."""
+    return "".join(t.text or "" for part in (node, *node.findall("m:r", _NS))
+                   for t in part.findall("m:t", _NS))
 
 
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
+def _first_sheet(z: zipfile.ZipFile) -> tuple[str, dt.datetime]:
+    """Path of the first sheet, and the day that the workbook's dates count from."""
     wb = ET.fromstring(z.read("xl/workbook.xml"))
+    settings = wb.find("m:workbookPr", _NS)
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    day_0 = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30)
     sheet = wb.find("m:sheets/m:sheet", _NS)
     rid = sheet.get(f"{{{_NS['r']}}}id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.findall("p:Relationship", _NS):
         if rel.get("Id") == rid:
             target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    return "xl/worksheets/sheet1.xml"
+            return target if target.startswith("xl/") else f"xl/{target}", day_0
+    return "xl/worksheets/sheet1.xml", day_0
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -81,13 +102,6 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def _serial_text(v: str) -> str:
-    when = _EXCEL_EPOCH + dt.timedelta(days=float(v))
-    if when.time() == dt.time(0):
-        return when.date().isoformat()
-    return when.isoformat(sep=" ")
-
-
 def _number_text(v: str) -> str:
     """A number in plain digits, without exponent or closing zeros."""
     try:
@@ -102,34 +116,33 @@ def read_first_sheet(data: bytes) -> list[list[str | None]]:
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", _NS)]
+            shared = [_text(si) for si in _elements(z, "xl/sharedStrings.xml", "si")]
         dates = _date_styles(z)
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows: dict[int, dict[int, str | None]] = {}
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        r_index = int(row.get("r")) - 1 if row.get("r") else len(rows)
-        cells: dict[int, str | None] = {}
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            col = _column_index(c.get("r")) if c.get("r") else pos
+        path, day_0 = _first_sheet(z)
+
+        def cell_text(c: ET.Element) -> str | None:
             kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
             if kind == "inlineStr":
-                value = _text(c.find("m:is", _NS)) if c.find("m:is", _NS) is not None else None
-            elif v is None or v.text is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif kind == "b":
-                value = "True" if v.text == "1" else "False"
-            elif kind == "n" and int(c.get("s", "0")) in dates:
-                value = _serial_text(v.text)
-            elif kind == "n":
-                value = _number_text(v.text)
-            else:
-                value = v.text
-            cells[col] = value
-        rows[r_index] = cells
+                inline = c.find("m:is", _NS)
+                return None if inline is None else _text(inline)
+            v = c.findtext("m:v", None, _NS)
+            if not v:
+                return None
+            if kind == "s":
+                return shared[int(v)]
+            if kind == "b":
+                return "True" if v == "1" else "False"
+            if kind != "n":
+                return v
+            if int(c.get("s", "0")) in dates:
+                return (day_0 + dt.timedelta(days=float(v))).date().isoformat()
+            return _number_text(v)
+
+        rows: dict[int, dict[int, str | None]] = {}
+        for row in _elements(z, path, "row"):
+            place = int(row.get("r")) - 1 if row.get("r") else len(rows)
+            rows[place] = {_column_index(c.get("r")) if c.get("r") else i: cell_text(c)
+                           for i, c in enumerate(row.findall("m:c", _NS))}
     if not rows:
         return []
     width = max((max(c) + 1 for c in rows.values() if c), default=0)

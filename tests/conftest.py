@@ -12,10 +12,7 @@ from renewal_health.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, app_name="renewal-health-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rh-tests-"))
-    yield session
+    yield local_session(cores=8, app_name="renewal-health-tests")
 
 
 @pytest.fixture(scope="session")

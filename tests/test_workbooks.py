@@ -43,10 +43,10 @@ _FILES = {
 }
 
 
-def _workbook() -> bytes:
+def _workbook(files: dict[str, str] = _FILES) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
-        for name, text in _FILES.items():
+        for name, text in files.items():
             z.writestr(name, text)
     return buf.getvalue()
 
@@ -91,3 +91,14 @@ def test_histories_and_problems(spark, scratch):
     problems = {r["workbook_id"]: r["reason"]
                 for r in workbook_jobs.empty_workbooks(spark, scratch).collect()}
     assert problems == dict.fromkeys((3, 4, 5), "unreadable")
+
+
+def test_phonetic_text_and_the_1904_calendar():
+    """Hints on how to read a word aren't part of it; days may count from 1904."""
+    files = dict(_FILES)
+    files["xl/workbook.xml"] = files["xl/workbook.xml"].replace("<sheets>", '<workbookPr date1904="1"/><sheets>')
+    files["xl/sharedStrings.xml"] = files["xl/sharedStrings.xml"].replace(
+        "<si><t>C1</t></si>", '<si><r><t>東</t></r><r><t>京</t></r><rPh sb="0" eb="2"><t>トウキョウ</t></rPh></si>')
+    files["xl/worksheets/data.xml"] = files["xl/worksheets/data.xml"].replace("46249", "44787.75")
+    grid = read_first_sheet(_workbook(files))
+    assert grid[1] == ["東京", "2026-08-15", None, "12"]
