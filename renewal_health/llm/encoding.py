@@ -18,6 +18,8 @@ import numpy as np
 
 _SPACE = "\u0120"  # how byte-level vocabularies write a space
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# Memory of a remembered piece: for the entry, and for each character and its ids.
+_PIECE_BYTES, _CHARACTER_BYTES = 150, 14
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -31,11 +33,12 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; remembers up to `room` pieces."""
+    """Encodes texts to little-endian unsigned 32-bit ids; remembers pieces of text up to
+    about `room` bytes of memory, in all scripts and however long pieces are."""
 
     _cut = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, definition: str, room: int = 1_000_000) -> None:
+    def __init__(self, definition: str, room: int = 250 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -52,6 +55,7 @@ class Encoder:
         self._opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._room = room
         self._known: dict[str, bytes | None] = {}
+        self._held = 0
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -76,9 +80,7 @@ class Encoder:
             return self._whole(texts)
         pieces = [text.split(" ") for text in texts]
         new = set(filterfalse(self._known.__contains__, chain.from_iterable(pieces)))
-        if len(self._known) + len(new) > self._room:
-            self._known = {}
-            new = set(chain.from_iterable(pieces))
+        self._held += _PIECE_BYTES * len(new) + _CHARACTER_BYTES * sum(map(len, new))
         # White space at a piece's edge belongs to the spaces around it: no piece for those.
         plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
         self._known.update(dict.fromkeys(new))
@@ -91,6 +93,8 @@ class Encoder:
             else:
                 found[0] = first
                 out.append(b"".join(found))
+        if self._held > self._room:
+            self._known, self._held = {}, 0
         return out
 
     def _uneven(self, text: str) -> bytes:

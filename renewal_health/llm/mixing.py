@@ -77,9 +77,10 @@ def mix(docs: DataFrame, columns: list[str], targets: dict[str, dict[str, float]
 
     `copies` is how often the sample has the row: `mean_copies`, rounded up or down at random.
 
-    Without given targets a column's shares are tempered. The `values_per_column` values
-    with the most tokens are raked one by one, all others together as OTHER, so the cells
-    are few however many values there are; null is a value of its own. A row is rounded by
+    A column's given targets hold for every value that they name; other values get nothing.
+    Without given targets its shares are tempered: the `values_per_column` values with the
+    most tokens are raked one by one, all others together as OTHER, so the cells are few
+    however many values there are. Null is the value "(null)". A row is rounded by
     a hash of its id, so repeated rows and repeated runs agree. Rows without tokens count
     as one token. An empty table gives no rows.
     """
@@ -87,9 +88,12 @@ def mix(docs: DataFrame, columns: list[str], targets: dict[str, dict[str, float]
     named, given = docs, {}
     for column in columns:
         value = F.coalesce(F.col(column).cast("string"), F.lit("(null)"))
-        top = (docs.groupBy(value.alias("value")).agg(F.sum(F.greatest("tokens", F.lit(1))).alias("n"))
-               .orderBy(F.desc("n"), "value").limit(values_per_column).toPandas())
-        listed = F.array(*[F.lit(v) for v in top["value"]]).cast("array<string>")
+        single = list((targets or {}).get(column, ()))
+        if not single:
+            top = docs.groupBy(value.alias("value")).agg(
+                F.sum(F.greatest("tokens", F.lit(1))).alias("n")).orderBy(F.desc("n"), "value")
+            single = [r["value"] for r in top.limit(values_per_column).collect()]
+        listed = F.array(*map(F.lit, single)).cast("array<string>")
         named = named.withColumn(f"_{column}", F.when(F.array_contains(listed, value), value)
                                  .otherwise(OTHER))
         given[column] = pd.Series((targets or {}).get(column), dtype=float)
@@ -163,10 +167,10 @@ def sample_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def repeated(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of `docs` by the copies in `mixed`; of rows with one id, the most copies count."""
-    copies = mixed.filter("sampled").groupBy(id_col).agg(F.max("copies").alias("_copies"))
-    return (join_on(docs, copies, id_col, "inner")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_copies", "_copy"))
+    copies = mixed.filter("sampled").groupBy(F.col(id_col).alias("id")).agg(
+        F.max("copies").alias("copies"))
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    return join_on(rows, copies, "id", "inner").select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:

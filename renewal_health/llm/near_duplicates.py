@@ -32,7 +32,7 @@ SHINGLE = 5
 _LOW = U64(int(0.4 * 2 ** 64))
 _FLUSH = 1_000_000
 BLOCK_TOKENS = 1_500_000
-POPULAR = 32
+POPULAR = 8
 
 
 def prefix_length(n):

@@ -294,3 +294,29 @@ def test_empty_table(docs, labels):
                    mixing.mixed_documents(none), packing.packed_documents(none, tokenizer),
                    token_counts.length_histogram(token_counts.token_lengths(none, tokenizer))):
         assert result.count() == 0
+
+
+def test_every_named_source_gets_its_target(spark):
+    """More sources than are weighed one by one without targets."""
+    rows = [(i, 10, f"s{i % 40}", "mine") for i in range(8_000)]
+    docs = spark.createDataFrame(rows, "id long, tokens long, source string, copies string")
+    wanted = {f"s{k}": (k + 1) / 820 for k in range(40)}
+    mixed = mixing.mix(docs.drop("copies"), ["source"], {"source": wanted}, 0.8, values_per_column=4)
+    got = {r[0]: r[1] for r in mixed.groupBy("source").agg(F.sum("copies")).collect()}
+    for source, share in wanted.items():
+        assert abs(got[source] / 6_400 - share) < 0.01
+    sample = mixing.repeated(docs, mixed, "id")
+    assert sample.columns == docs.columns
+    assert sample.count() == sum(got.values())
+
+
+def test_encoder_forgets_before_memory_is_full():
+    """Pieces of 200 characters, as in scripts without spaces; made up for the test."""
+    draw = random.Random(8)
+    own = Encoder(read_tokenizer(), room=1 << 20)
+    for _ in range(10):
+        texts = [" ".join("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(200))
+                          for _ in range(5)) for _ in range(40)]
+        assert own.encode(texts) == own._whole(texts)
+        kept = sum(len(k) + len(v or b"") for k, v in own._known.items())
+        assert kept <= 1 << 20
