@@ -8,9 +8,12 @@ be parsed only against the reference block in which the segments with their anch
 1. Segments with equal words are counted together; all but the first document that has one
    repeat it whole.
 2. Where an anchor occurs among different words, the windows of the first holders go to the
-   anchor's reference block. It indexes each window's first document, and every segment is
-   parsed greedily into the longest factors that follow one earlier document. A window that
-   reaches over the end of a factor is looked up by itself.
+   anchor's reference block. It indexes the first place of every window. Each text is parsed
+   greedily: a factor starts where the index has an earlier document and grows for as long as
+   the words there stay the same. The windows that reach over its end are then looked up, and
+   the next factor starts at the first of them that an earlier document has.
+
+A row is known by its id and a hash of its text, so that texts may share an id.
 """
 
 from __future__ import annotations
@@ -43,11 +46,11 @@ def _least_ahead(values: np.ndarray, span: int) -> np.ndarray:
 
 
 def _segments(rows: DataFrame) -> DataFrame:
-    """anchor, words (hash of the segment's words), id, start, windows."""
+    """anchor, words (hash of the segment's words), id, text_hash, start, windows."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
-            ids = batch["id"].to_numpy()
+            ids, text_hashes = batch["id"].to_numpy(), batch["text_hash"].to_numpy()
             for part in words_of(batch["text"]):
                 ranges = Ranges(part.hashes)
                 seeds = ranges.windows(SEED)
@@ -67,16 +70,19 @@ def _segments(rows: DataFrame) -> DataFrame:
                     pa.array(anchors[start].view(np.int64)),
                     pa.array(ranges.of(start, stop + WINDOW - 1).view(np.int64)),
                     pa.array(ids[part.texts.start + owner[start]]),
+                    pa.array(text_hashes[part.texts.start + owner[start]]),
                     pa.array((start - part.first[owner[start]]).astype(np.int32)),
                     pa.array((stop - start).astype(np.int32))],
-                    ["anchor", "words", "id", "start", "windows"])
+                    ["anchor", "words", "id", "text_hash", "start", "windows"])
 
     return staged(rows.mapInArrow(
-        scan, "anchor long, words long, id long, start int, windows int"), "segments")
+        scan, "anchor long, words long, id long, text_hash long, start int, windows int"),
+        "segments")
 
 
 def _block_windows(rows: DataFrame, wanted: DataFrame, buckets: int) -> DataFrame:
-    """The windows of the wanted segments, as arrays (hash, id, position) by reference block."""
+    """The windows of the wanted segments, by reference block: arrays of hashes, ids,
+    text hashes and positions."""
 
     def routed(parts: list[np.ndarray], blocks: list[np.ndarray]) -> pa.RecordBatch:
         block, windows = np.concatenate(blocks), np.concatenate(parts)
@@ -90,7 +96,8 @@ def _block_windows(rows: DataFrame, wanted: DataFrame, buckets: int) -> DataFram
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, blocks, waiting = [], [], 0
         for batch in few_rows(batches):
-            ids, lists = batch["id"].to_numpy(), batch["segments"]
+            ids, text_hashes = batch["id"].to_numpy(), batch["text_hash"].to_numpy()
+            lists = batch["segments"]
             ends = lists.offsets.to_numpy()
             fields = lists.values
             anchor, start, count, parts = (fields.field(n).to_numpy() for n in (
@@ -101,14 +108,12 @@ def _block_windows(rows: DataFrame, wanted: DataFrame, buckets: int) -> DataFram
                     own = slice(ends[row], ends[row + 1])
                     size = count[own]
                     at = np.arange(size.sum()) + np.repeat(start[own] - np.cumsum(size) + size, size)
-                    at = at[at < part.first[i + 1] - part.first[i] - WINDOW + 1]
-                    if len(at) < size.sum() or not len(at):
-                        continue  # another text under the same id
                     found = hashes[part.first[i] + at]
                     spread = found % np.repeat(parts[own], size).astype(U64)
                     block = (np.repeat(anchor[own], size).view(U64) + spread) % U64(buckets)
                     windows.append(np.column_stack(
-                        [found.view(np.int64), np.full(len(at), ids[row]), at]))
+                        [found.view(np.int64), np.full(len(at), ids[row]),
+                         np.full(len(at), text_hashes[row]), at]))
                     blocks.append(block.astype(np.int32))
                     waiting += len(at)
                     if waiting > _FLUSH:
@@ -117,70 +122,91 @@ def _block_windows(rows: DataFrame, wanted: DataFrame, buckets: int) -> DataFram
         if windows:
             yield routed(windows, blocks)
 
-    by_id = wanted.groupBy(F.col("id").alias("_id")).agg(
-        F.collect_list(F.struct("anchor", "start", "windows", "parts")).alias("segments"))
-    return (rows.join(by_id, F.col("id") == F.col("_id")).select("id", "text", "segments")
+    by_row = wanted.groupBy("id", "text_hash").agg(
+        F.collect_set(F.struct("anchor", "start", "windows", "parts")).alias("segments"))
+    return (rows.join(by_row, ["id", "text_hash"]).select("id", "text_hash", "text", "segments")
             .mapInArrow(load, "block int, windows binary"))
 
 
-def parse(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Factors (id, start, end, earlier id, start there) of a block's windows.
+def _common(runs: Ranges, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """How many windows from `left` on equal those from `right` on: at least 1, up to `limit`."""
+    least, most = np.ones_like(limit), limit
+    while (least < most).any():
+        middle = (least + most + 1) // 2
+        same = runs.of(left, left + middle) == runs.of(right, right + middle)
+        least, most = np.where(same, middle, least), np.where(same, most, middle - 1)
+    return least
+
+
+def parse(windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Factors (id, text hash, start, end, earlier id, start there) of a block's windows.
 
-    The reference of a window is its first place in the document with the smallest id.
-    A factor grows as long as the next window follows in the same earlier document.
+    windows: rows of hashes, ids, text hashes and positions. The reference of a window is its
+    first place in the document with the smallest id. Factors lie in documents with greater
+    ids; they may overlap by the words of the windows that reach over their ends.
     """
-    order = np.lexsort((at, ids, hashes))
-    new = np.ones(len(order), bool)
-    new[1:] = np.diff(hashes[order]) != 0
-    reference = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    source = np.empty(len(order), np.int64)
-    source[order] = reference
+    windows = windows[:, np.lexsort((windows[3], windows[2], windows[1]))]
+    step = np.diff(windows[1:], axis=1, prepend=windows[1:, :1] - 1)
+    same_text = (step[0] == 0) & (step[1] == 0)
+    once = ~(same_text & (step[2] == 0))  # a row that is there twice has its windows twice
+    opens = ~(same_text & (step[2] == 1))[once]
+    hashes, ids, text_hashes, at = windows[:, once]
+    stop = np.append(np.flatnonzero(opens), len(at))[np.cumsum(opens)]
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    source = first[which]
     repeated = np.flatnonzero(ids[source] < ids)
-    repeated = repeated[np.lexsort((at[repeated], ids[repeated]))]
-    own_id, own_at = ids[repeated], at[repeated]
-    from_id, from_at = ids[source[repeated]], at[source[repeated]]
-    begins = np.ones(len(repeated), bool)
-    begins[1:] = ((np.diff(own_id) != 0) | (np.diff(own_at) != 1)
-                  | (np.diff(from_id) != 0) | (np.diff(from_at) != 1))
-    first = np.flatnonzero(begins)
-    last = np.append(first, len(repeated))[1:] - 1
-    return own_id[first], own_at[first], own_at[last] + WINDOW, from_id[first], from_at[first]
+    runs = Ranges(hashes.view(U64))
+    factors = [np.zeros((3, 0), np.int64)]
+    begin = repeated[np.diff(stop[repeated], prepend=-1) != 0]
+    while len(begin):
+        there = source[begin]
+        length = _common(runs, begin, there, np.minimum(stop[begin] - begin, stop[there] - there))
+        factors.append(np.stack([begin, length, there]))
+        later = np.searchsorted(repeated, begin + length)
+        more = later < len(repeated)
+        following = repeated[later[more]]
+        begin = following[stop[following] == stop[begin[more]]]
+    begin, length, there = np.hstack(factors)
+    return (ids[begin], text_hashes[begin], at[begin], at[begin] + length + WINDOW - 1,
+            ids[there], at[there])
 
 
-_FACTORS = ("id", "start", "end", "earlier_id", "earlier_start")
+_FACTORS = ("id", "text_hash", "start", "end", "earlier_id", "earlier_start")
 
 
 def _factors(rows: DataFrame) -> DataFrame:
     buckets = 4 * partitions(rows.sparkSession)
     segments = _segments(rows)
     texts = staged(segments.groupBy("anchor", "words").agg(
-        F.min(F.struct("id", "start", "windows")).alias("first"), F.count("*").alias("copies")),
+        F.min(F.struct("id", "text_hash", "start", "windows")).alias("first"), F.count("*").alias("copies")),
         "distinct-segments")
     again = staged(segments.join(
         texts.filter("copies > 1").select("anchor", "words", "first"), ["anchor", "words"]
-    ).filter("id > first.id or start > first.start").drop("words"), "segments-again")
+    ).filter("struct(id, text_hash, start) > struct(first.id, first.text_hash, first.start)")
+        .drop("words"), "segments-again")
     whole = again.filter("id > first.id").select(
-        "id", "start", (F.col("start") + F.col("windows") + (WINDOW - 1)).alias("end"),
+        "id", "text_hash", "start", (F.col("start") + F.col("windows") + (WINDOW - 1)).alias("end"),
         F.col("first.id").alias("earlier_id"), F.col("first.start").alias("earlier_start"))
     # An anchor among very many different texts has its windows spread over several blocks.
     contested = texts.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select(
         "anchor", F.ceil(F.col("n") / SEGMENTS_PER_PART).cast("int").alias("parts"))
     holders = texts.select("anchor", "first.*").union(
-        again.filter("id = first.id").select("anchor", "id", "start", "windows"))
+        again.filter("id = first.id").select("anchor", "id", "text_hash", "start", "windows"))
     wanted = holders.join(contested, "anchor")
 
     def factor(table: pa.Table) -> pa.Table:
-        blobs = [np.frombuffer(x.as_py(), np.int64).reshape(3, -1) for x in table["windows"]]
-        return pa.table(dict(zip(_FACTORS, parse(*np.hstack(blobs)))))
+        blobs = [np.frombuffer(x.as_py(), np.int64).reshape(4, -1) for x in table["windows"]]
+        return pa.table(dict(zip(_FACTORS, parse(np.hstack(blobs)))))
 
     partial = _block_windows(rows, wanted, buckets).groupBy("block").applyInArrow(
-        factor, "id long, start long, end long, earlier_id long, earlier_start long")
+        factor, "id long, text_hash long, start long, end long, earlier_id long, earlier_start long")
     return whole.select(*[F.col(c).cast("long") for c in _FACTORS]).union(partial)
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    text = F.col(text_col).cast("string")
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
-                       F.col(text_col).cast("string").alias("text"))
+                       F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
 def repeated_factors(docs: DataFrame, id_col: str = "doc_id",
@@ -188,7 +214,8 @@ def repeated_factors(docs: DataFrame, id_col: str = "doc_id",
     """Word ranges [start, end) of documents that stand in an earlier document as well.
 
     Each has WINDOW words or more and says where: earlier_id, earlier_start. Ranges may
-    overlap. A null id is smaller than any other.
+    overlap. Texts with the same id are told apart by text_hash. A null id is smaller than any
+    other.
     """
     return _factors(_rows(docs, id_col, text_col))
 
@@ -198,11 +225,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Removed is every word inside a window that also starts in a document with a smaller id;
     the other words are joined by single spaces. Null and empty texts have no words, texts
-    under WINDOW words stay whole. Rows with equal ids never shorten each other; if their
-    texts differ, ranges found in one are removed from all. An empty table gives no rows.
+    under WINDOW words stay whole. Rows with equal ids, or without ids, never shorten each
+    other. An empty table gives no rows.
     """
     rows = _rows(docs, id_col, text_col)
-    ranges = _factors(rows).groupBy(F.col("id").alias("_id")).agg(
+    ranges = _factors(rows).groupBy("id", "text_hash").agg(
         F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +250,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 [batch["id"], pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept_text"])
 
-    cut_rows = rows.join(ranges, F.col("id") == F.col("_id"), "left").select(
+    cut_rows = rows.join(ranges, ["id", "text_hash"], "left").select(
         "id", "text", "ranges").mapInArrow(
         cut, "id long, n_words long, n_removed long, kept_text string")
     return cut_rows.withColumn("id", F.nullif("id", F.lit(_NO_ID))).withColumnRenamed("id", id_col)

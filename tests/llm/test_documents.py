@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,30 @@ def test_repeated_passages(docs):
             len(words), len(gone), kept)
 
 
+def test_repeated_passages_under_shared_ids(spark):
+    """Made-up texts; two of them share an id, two have none, one row is there twice."""
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    first, second, third = words("a", 70), words("b", 55), words("c", 60)
+    rows = [(1, first), (1, second + words("d", 5)), (1, first), (2, words("e", 3) + second),
+            (3, first[10:] + third), (None, third), (None, words("f", 9) + third), (4, first[:49])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    got = {(r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"])
+           for r in repeated_passages.without_repeats(docs.repartition(3)).collect()}
+    left = {3: words("e", 3), 4: []}
+    assert got == {(i, len(w), len(w) - len(left.get(n, w)), " ".join(left.get(n, w)))
+                   for n, (i, w) in enumerate(rows)}
+
+
+def test_factors_are_the_longest():
+    """A text of two passages that follow each other, each from another earlier text."""
+    hashes = [5, 6, 7, 8, 1, 2, 3, 5, 6, 7, 9, 1, 2, 3]
+    ids = [1] * 4 + [2] * 3 + [3] * 7
+    at = [0, 1, 2, 3, 0, 1, 2] + list(range(7))
+    block = np.array([hashes, ids, ids, at])[:, ::-1]
+    assert sorted(zip(*(x.tolist() for x in repeated_passages.parse(block)))) == [
+        (3, 3, 0, 52, 1, 0), (3, 3, 4, 56, 2, 0)]
+
+
 def test_rule_counts(docs):
     got = _by_id(quality_rules.judge_documents(docs))
     for i, text in TEXTS.items():
