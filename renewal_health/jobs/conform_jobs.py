@@ -9,6 +9,7 @@ from renewal_health.config import FIELDS
 from renewal_health.jobs.common import MAIN_EXTRACT, REGIONAL_EXTRACT, RUN_DATE, table_path
 from renewal_health.jobs.upload_jobs import UPLOADS, upload_header_mapping
 from renewal_health.operators.history import build_history
+from renewal_health.operators import reconcile
 from renewal_health.operators.numbering import with_invented_ids
 from renewal_health.operators.store import stored_history
 from renewal_health.session import new_work_path
@@ -40,13 +41,20 @@ def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.unionByName(files)
 
 
+def _layouts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Main and regional extract as canonical text, position = the line's number in its own."""
+    tables = []
+    for name, number in ((MAIN_EXTRACT, "row_no"), (REGIONAL_EXTRACT, "line_no")):
+        raw = spread(read_table(spark, data_dir, name))
+        tables.append(project(raw, match_headers(raw.columns, with_weeks=True), number))
+    return tables
+
+
 def conformed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both layouts mapped by header matching, in input order: main extract lines by row_no,
     then regional lines by line_no. Lines without a customer get their place as an id."""
     parts = []
-    for source, (name, number) in enumerate(((MAIN_EXTRACT, "row_no"), (REGIONAL_EXTRACT, "line_no"))):
-        raw = spread(read_table(spark, data_dir, name))
-        text = project(raw, match_headers(raw.columns, with_weeks=True), number)
+    for source, text in enumerate(_layouts(spark, data_dir)):
         parts.append(text.withColumn("position", F.struct(
             F.lit(source).alias("source"), F.col("position").alias("number"))))
     return with_invented_ids(parts[0].unionByName(parts[1]))
@@ -59,3 +67,15 @@ def conform_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, source, RUN_DATE, "conformed",
         lambda: build_history(conformed_text(spark, data_dir), RUN_DATE,
                               stage_path=new_work_path(spark, "merged-conformed")))
+
+
+def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customer weeks only one extract has, and which merged fields disagree."""
+    return reconcile.reconcile_extracts(*_layouts(spark, data_dir))
+
+
+def unmatched_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of both extracts that can't be reconciled for want of a customer or a date."""
+    main, regional = (reconcile.unmatched_lines(text) for text in _layouts(spark, data_dir))
+    return main.select(F.lit(MAIN_EXTRACT).alias("source"), "*").unionByName(
+        regional.select(F.lit(REGIONAL_EXTRACT).alias("source"), "*"))

@@ -14,6 +14,7 @@ from renewal_health.jobs.common import (
     RUN_DATE, main_extract_text, main_history, main_lines,
 )
 from renewal_health.operators import history as H
+from renewal_health.operators import restatements, use_series
 from renewal_health.operators.lines import with_risk
 from renewal_health.operators.ranking import with_approx_value_tier, with_value_tier
 
@@ -294,3 +295,15 @@ def extract_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append(F.struct(F.lit(f).alias("field"), F.lit("invalid").alias("issue"),
                              F.col(f"_i_{f}").alias("lines")))
     return text.agg(*cols).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def weekly_use_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly uses of each customer as one series, with the trend at every week."""
+    return use_series.weekly_use_series(main_extract_text(spark, data_dir), RUN_DATE)
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot's headline numbers as known after every day that brought lines of it."""
+    days = F.floor(F.unix_seconds("extracted_at") / 86_400).cast("int")
+    return restatements.report_restatements(
+        main_lines(spark, data_dir).withColumn("batch_day", F.date_from_unix_date(days)))

@@ -17,7 +17,7 @@ from renewal_health.config import (
 from renewal_health.jobs.common import default_pool, main_history
 from renewal_health.operators import history as H
 from renewal_health.operators import metrics as M
-from renewal_health.operators import offers, retention
+from renewal_health.operators import offers, retention, value_changes
 from renewal_health.operators.history import build_history
 from renewal_health.sources.extracts import apply_mapping
 from renewal_health.sources.headers import match_headers
@@ -205,6 +205,11 @@ def risk_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.risk_retention(main_history(spark, data_dir))
 
 
+def contract_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won, grown, shrunk and lost contract value from each snapshot to the next."""
+    return value_changes.contract_value_changes(main_history(spark, data_dir))
+
+
 def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products to offer each customer that is due to renew or ready to buy more."""
     candidates = default_pool(spark, data_dir).filter(F.col("risk_level") == RISK_UPSELL)
