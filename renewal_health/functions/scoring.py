@@ -92,6 +92,20 @@ def exact_sum(c: Column | str) -> Column:
     return F.coalesce(total, F.sum(value))
 
 
+def exact_parts(c: str) -> list[Column]:
+    """exact_sum in parts that can be stored and added to: exact, fits and sum."""
+    exact = F.col(c).try_cast("decimal(38,18)")
+    total = F.try_sum(exact)
+    return [total.alias(f"_{c}_exact"),
+            F.when(total.isNotNull(), F.count(exact)).otherwise(0).alias(f"_{c}_fits"),
+            F.sum(c).alias(f"_{c}_sum")]
+
+
+def exact_total(exact: Column, fits: Column, total: Column, values: Column) -> Column:
+    """The sum that exact_parts hold: exact if all values fit into a decimal."""
+    return F.coalesce(F.when(fits == values, exact).cast("double"), total)
+
+
 def whole_number(c: Column) -> Column:
     """The whole part of a number; beyond the range of long, the nearest long."""
     ends = F.when(c > 0, F.lit(2 ** 63 - 1)).when(c < 0, F.lit(-2 ** 63))

@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewal_health.config import ALL, LATEST_TOKENS, PoolRequest
-from renewal_health.functions.scoring import exact_sum
+from renewal_health.functions.scoring import exact_parts, exact_total
 from renewal_health.operators.lines import featured_lines, with_risk
 from renewal_health.operators.ranking import with_value_tier
 
 KEY = ("customer_id", "data_date")
 FIRST_LINE_FIELDS = ("industry", "company_size", "renewal_type", "active_type",
                      "ownership", "city_tier")
+_GREATEST = ("max_cnt", "type_cnt", "use_period", "max_success_day", "annual_value",
+             "idle_high_value")
+_SUMMED = ("use_times", "coverage", "two_week_trend")
 HISTORY_COLUMNS = (
     "customer_id", "data_date", "industry", "company_size", "renewal_type", "active_type",
     "ownership", "city_tier", "package_products", "used_products", "use_times", "max_cnt",
@@ -38,12 +41,6 @@ HISTORY_SCHEMA = (
 )
 
 
-def exact_mean(c: str) -> Column:
-    """Mean of a double column that does not depend on the order of summation, so any
-    partitioning (or an incremental rebuild of one date) gives the same double."""
-    return exact_sum(c) / F.count(F.col(c))
-
-
 def _product_rows(lines: DataFrame, scope: tuple[str, ...]) -> DataFrame:
     """One row per place in a line's product lists, with `_package` and `_used`.
 
@@ -60,40 +57,71 @@ def _product_rows(lines: DataFrame, scope: tuple[str, ...]) -> DataFrame:
                        F.col("_products.used_products").alias("_used"))
 
 
-def merge_lines(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
-    """One aggregation per key: everything the merge rule needs, in one shuffle.
+def key_parts(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Everything the merge rule needs of each key, in one shuffle and in a form that more
+    lines can be added to (add_parts).
 
     Partial aggregation runs map-side, so a key holding a large share of all lines
     (a group account) reaches the reducer as one partial row per map task, whose size
     depends on the number of different products and not on the number of lines.
-    Keeps `_lines` (line count), the first line's lists (`_first_package`,
-    `_first_used`) and the distinct products (`_all_packaged`, `_all_used`).
     """
     first = F.min_by(F.struct(*FIRST_LINE_FIELDS, "package_products", "used_products"),
                      F.col("position"))
-    agg = _product_rows(lines, scope).groupBy(*scope, *KEY).agg(
+    return _product_rows(lines, scope).groupBy(*scope, *KEY).agg(
         F.count("_line").alias("_lines"),
+        F.min("position").alias("_position"),
         first.alias("_first"),
         F.sort_array(F.collect_set("_package")).alias("_all_packaged"),
         F.sort_array(F.collect_set("_used")).alias("_all_used"),
-        exact_sum("use_times").alias("use_times"),
-        F.max("max_cnt").alias("max_cnt"),
-        F.max("type_cnt").alias("type_cnt"),
-        F.max("use_period").alias("use_period"),
-        F.max("max_success_day").alias("max_success_day"),
+        *[F.max(c).alias(c) for c in _GREATEST],
         F.min("renewal_days").alias("renewal_days"),
-        F.max("annual_value").alias("annual_value"),
-        exact_mean("coverage").alias("coverage"),
-        F.max("idle_high_value").alias("idle_high_value"),
-        exact_mean("two_week_trend").alias("two_week_trend"),
+        *[part for c in _SUMMED for part in exact_parts(c)],
     )
-    return agg.select(*scope, *KEY, "_lines",
-                      *[F.col(f"_first.{f}").alias(f) for f in FIRST_LINE_FIELDS],
-                      F.col("_first.package_products").alias("_first_package"),
-                      F.col("_first.used_products").alias("_first_used"),
-                      "_all_packaged", "_all_used", "use_times", "max_cnt", "type_cnt",
-                      "use_period", "max_success_day", "renewal_days", "annual_value",
-                      "coverage", "idle_high_value", "two_week_trend")
+
+
+def add_parts(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The parts of the keys of two sets of lines, each with one row per key."""
+    def union(products: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(products)))).alias(products)
+
+    sums = []
+    for c in _SUMMED:
+        exact = F.try_sum(f"_{c}_exact")
+        sums += [exact.alias(f"_{c}_exact"),
+                 F.when(exact.isNotNull(), F.sum(f"_{c}_fits")).otherwise(0).alias(f"_{c}_fits"),
+                 F.sum(f"_{c}_sum").alias(f"_{c}_sum")]
+    return earlier.unionByName(later).groupBy(*KEY).agg(
+        F.sum("_lines").alias("_lines"),
+        F.min("_position").alias("_position"),
+        F.min_by("_first", "_position").alias("_first"),
+        union("_all_packaged"), union("_all_used"),
+        *[F.max(c).alias(c) for c in _GREATEST],
+        F.min("renewal_days").alias("renewal_days"),
+        *sums)
+
+
+def merged_keys(parts: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """One merged row per key from its parts.
+
+    Keeps `_lines` (line count), the first line's lists (`_first_package`,
+    `_first_used`) and the distinct products (`_all_packaged`, `_all_used`). Sums and means
+    do not depend on the order or grouping in which lines were added.
+    """
+    total = {c: exact_total(*[F.col(f"_{c}_{part}") for part in ("exact", "fits", "sum")],
+                            F.col("_lines")) for c in _SUMMED}
+    return parts.select(*scope, *KEY, "_lines",
+                        *[F.col(f"_first.{f}").alias(f) for f in FIRST_LINE_FIELDS],
+                        F.col("_first.package_products").alias("_first_package"),
+                        F.col("_first.used_products").alias("_first_used"),
+                        "_all_packaged", "_all_used", total["use_times"].alias("use_times"),
+                        *_GREATEST, "renewal_days",
+                        *[(total[c] / F.col("_lines")).alias(c)
+                          for c in ("coverage", "two_week_trend")])
+
+
+def merge_lines(lines: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Lines merged into one row per key; see key_parts and merged_keys."""
+    return merged_keys(key_parts(lines, scope), scope)
 
 
 def resolve_merge(merged: DataFrame, collapse: Column) -> DataFrame:

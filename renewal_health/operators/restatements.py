@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewal_health.config import DEFAULT_RENEWAL_MAX, RISK_UPSELL
-from renewal_health.functions.scoring import is_at_risk, risk_level, round_half_even
+from renewal_health.functions.scoring import (
+    exact_parts, exact_total, is_at_risk, risk_level, round_half_even,
+)
 
 _EXACT = "decimal(38,18)"
 _AVERAGED = ("coverage", "two_week_trend")
@@ -15,8 +17,8 @@ _AVERAGED = ("coverage", "two_week_trend")
 def _running_mean(c: str, so_far) -> Column:
     """The mean of all lines so far, summed exactly unless a value is too large for that."""
     lines = F.sum("_lines").over(so_far)
-    exact = F.when(F.sum(f"_{c}_fits").over(so_far) == lines, F.try_sum(f"_{c}_exact").over(so_far))
-    return F.coalesce(exact.cast("double"), F.sum(f"_{c}_sum").over(so_far)) / lines
+    return exact_total(F.try_sum(f"_{c}_exact").over(so_far), F.sum(f"_{c}_fits").over(so_far),
+                       F.sum(f"_{c}_sum").over(so_far), lines) / lines
 
 
 def report_restatements(lines: DataFrame) -> DataFrame:
@@ -29,15 +31,10 @@ def report_restatements(lines: DataFrame) -> DataFrame:
     customer's state after every batch that has lines of it; a batch changes a date's numbers
     by the new states less the ones they replace. No batch reads earlier lines again.
     """
-    sums = []
-    for c in _AVERAGED:
-        exact = F.col(c).try_cast(_EXACT)
-        sums += [F.try_sum(exact).alias(f"_{c}_exact"), F.count(exact).alias(f"_{c}_fits"),
-                 F.sum(c).alias(f"_{c}_sum")]
     batches = lines.groupBy("customer_id", "data_date", "batch_day").agg(
         F.count("*").alias("_lines"), F.min("renewal_days").alias("renewal_days"),
         F.max("type_cnt").alias("type_cnt"), F.max("idle_high_value").alias("idle_high_value"),
-        *sums)
+        *[part for c in _AVERAGED for part in exact_parts(c)])
     order = Window.partitionBy("customer_id", "data_date").orderBy("batch_day")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     merged = batches.select(
