@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from renewal_health.jobs import extract_jobs, stream_jobs
 from renewal_health.jobs.common import RUN_DATE, main_extract_text
-from renewal_health.operators.history import build_history
+from renewal_health.operators.history import (
+    FIRST_LINE_FIELDS, add_parts, build_history, key_parts, merge_lines, merged_keys,
+)
 from renewal_health.streaming.incremental import IncrementalHistory
 
 
@@ -71,6 +73,23 @@ def test_table_of_several_files_and_new_lines(spark, small_dir, scratch):
     assert _same(again, extract_jobs.build_history(spark, small_dir))
 
 
+def test_added_parts_equal_one_aggregation(spark):
+    """Made-up lines; sums of the last key are too large for a decimal."""
+    rows = [(n, "ABC"[n % 3], 0.1 * n if n % 3 < 2 else 6e19, f"p{n % 4}") for n in range(24)]
+    lines = spark.createDataFrame(rows, "position long, customer_id string, v double, p string").select(
+        "position", "customer_id", F.lit(dt.date(2026, 8, 1)).alias("data_date"),
+        *[F.col("p").alias(c) for c in FIRST_LINE_FIELDS],
+        F.array("p").alias("package_products"), F.array(F.lit("x"), "p").alias("used_products"),
+        *[F.col("v").alias(c) for c in (
+            "use_times", "coverage", "two_week_trend", "max_cnt", "type_cnt", "use_period",
+            "max_success_day", "renewal_days", "annual_value", "idle_high_value")])
+    parts = [key_parts(lines.filter(F.col("position") % 5 == k)) for k in range(5)]
+    total = parts[4]
+    for part in parts[:4]:
+        total = add_parts(total, part)
+    assert _same(merged_keys(total), merge_lines(lines))
+
+
 def test_unreadable_log_is_an_error(spark, scratch):
     inc = IncrementalHistory(spark, f"{scratch}/broken", RUN_DATE)
     os.makedirs(inc.log_path)
