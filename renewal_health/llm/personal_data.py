@@ -194,7 +194,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has mail and network addresses, card and phone numbers."""
     found = find_personal_data(read_documents(spark, data_dir)).withColumn(
         "seeds", F.filter("spans", lambda s: ~s["found"]))
-    counts = [F.size(F.filter("seeds", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{k}")
+    orders = F.col("seeds.order")
+    counts = [(F.size(orders) - F.size(F.array_remove(orders, i))).cast("long").alias(f"n_{k}")
               for i, k in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("seeds")), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from renewal_health.llm.personal_data import KINDS, find_personal_data
+from renewal_health.llm.personal_data import KINDS, find_personal_data, personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -65,6 +65,17 @@ def test_words_around_seeds_find_unusual_forms(spark):
                      (300, email, 10, 34), (300, email, 10, 34)]
 
 
+def test_counts_of_each_kind(spark, scratch):
+    """All addresses and numbers are made up for the test."""
+    card, phone = "4111 1111 1111 1111", "+1 (234) 555-0100"
+    texts = [card, f"{phone}; {phone}", f"a@b.com, c@d.org, 1.2.3.4, {card}, {phone}", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        f"{scratch}/documents.parquet")
+    got = {r["doc_id"]: tuple(r[f"n_{k}"] for k in KINDS)
+           for r in personal_data(spark, scratch).collect()}
+    assert got == {0: (0, 0, 1, 0), 1: (0, 0, 0, 2), 2: (2, 1, 1, 1), 3: (0, 0, 0, 0)}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(docs).count() == 0
