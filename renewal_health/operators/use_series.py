@@ -18,14 +18,16 @@ def weekly_use_series(text: DataFrame, as_of) -> DataFrame:
     week the latest counts. trend compares the week and the one before with the two weeks
     before those; it is null where one of the four has no report.
 
-    Lines are summed per customer and snapshot before weeks become rows. From then on a
-    customer has eight rows per snapshot date at most, so the rest runs in one partitioning
-    by customer.
+    Lines are dealt out by customer and snapshot, then summed before weeks become rows: few
+    lines share a key, so sums ahead of the shuffle would only hold wide exact totals of nearly
+    every line in memory. From then on a customer has eight rows per snapshot date at most, so
+    the rest runs in one partitioning by customer.
     """
     lines = text.select(C.customer_key("customer_id", "position").alias("customer_id"),
                         C.date_or_default("data_date", as_of).alias("data_date"),
                         *[C.read_number(w).alias(w) for w in WEEK_FIELDS])
-    snapshots = lines.groupBy("customer_id", "data_date").agg(
+    snapshots = lines.repartition("customer_id", "data_date").groupBy(
+        "customer_id", "data_date").agg(
         *[exact_sum(w).alias(w) for w in WEEK_FIELDS])
     last = len(WEEK_FIELDS) - 1
     weeks = F.array(*[F.struct(F.date_sub("data_date", 7 * (last - i)).alias("week_end"),
