@@ -16,6 +16,7 @@ from renewal_health.operators.reconcile import reconcile_extracts, unmatched_lin
 from renewal_health.operators.restatements import report_restatements
 from renewal_health.operators.use_series import weekly_use_series
 from renewal_health.operators.value_changes import contract_value_changes
+from renewal_health.sources.extracts import spread
 from tests.rules_model import number, snapshot, tier
 
 DAYS = [dt.date(2026, 6, 6) + dt.timedelta(7 * k) for k in range(3)]
@@ -166,3 +167,10 @@ def test_merged_uploads(spark, small_dir):
         assert (r["source"], r["source_id"]) == rank[1:]
         assert r["value_tier"] == tier(r["annual_value"], values[r["data_date"]])
         assert all(r[c] == row[c] for c in HISTORY_COLUMNS if c != "value_tier")
+
+
+def test_scan_with_splits_for_half_of_the_slots_is_not_moved(spark):
+    slots = spark.sparkContext.defaultParallelism
+    enough = spark.range(0, 100, 1, slots // 2)
+    assert spread(enough).rdd.getNumPartitions() == slots // 2
+    assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == slots
