@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from renewal_health.config import FIELDS
 from renewal_health.jobs.common import MAIN_EXTRACT, REGIONAL_EXTRACT, RUN_DATE, table_path
 from renewal_health.jobs.upload_jobs import UPLOADS, upload_header_mapping
-from renewal_health.operators.history import build_history
+from renewal_health.operators.history import build_large_history
 from renewal_health.operators import reconcile
 from renewal_health.operators.numbering import with_invented_ids
 from renewal_health.operators.store import stored_history
-from renewal_health.session import new_work_path
 from renewal_health.sources.extracts import apply_mapping as project
 from renewal_health.sources.extracts import read_table, spread
 from renewal_health.sources.headers import match_headers
@@ -65,8 +64,7 @@ def conform_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, MAIN_EXTRACT) + "+" + table_path(data_dir, REGIONAL_EXTRACT)
     return stored_history(
         spark, source, RUN_DATE, "conformed",
-        lambda: build_history(conformed_text(spark, data_dir), RUN_DATE,
-                              stage_path=new_work_path(spark, "merged-conformed")))
+        lambda: build_large_history(conformed_text(spark, data_dir), RUN_DATE))
 
 
 def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
