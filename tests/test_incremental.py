@@ -102,3 +102,15 @@ def test_unreadable_log_is_an_error(spark, scratch):
 def test_stream_equals_batch(spark, small_dir, scratch):
     streamed = stream_jobs.stream_history(spark, small_dir, root=f"{scratch}/stream")
     assert _same(streamed, extract_jobs.build_history(spark, small_dir))
+
+
+def test_lines_of_one_run_are_dealt_out(spark, scratch):
+    """Made-up lines of two runs, stored in one file."""
+    path = f"{scratch}/runs"
+    spark.range(80_000).selectExpr(
+        "id AS row_no", "sha2(string(id), 256) AS cell",
+        "timestamp_micros(id DIV 40000) AS extracted_at").coalesce(1).write.parquet(path)
+    lines = stream_jobs.run_lines(spark.read.parquet(path), 1, 1)
+    rows = lines.select("cell", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 40_000
+    assert len({r["task"] for r in rows}) > 1
