@@ -9,6 +9,9 @@ from renewal_health.config import WEEK_FIELDS
 from renewal_health.functions import cleaning as C
 from renewal_health.functions.scoring import exact_sum, two_week_trend
 
+# Lines whose weeks one task holds, so that its memory does not grow with the extract.
+LINES_PER_TASK = 100_000
+
 
 def weekly_use_series(text: DataFrame, as_of) -> DataFrame:
     """(customer_id, week_end, uses, reported_on, trend) from canonical text lines.
@@ -21,24 +24,25 @@ def weekly_use_series(text: DataFrame, as_of) -> DataFrame:
     Lines are dealt out by customer and snapshot, then summed before weeks become rows: few
     lines share a key, so sums ahead of the shuffle would only hold wide exact totals of nearly
     every line in memory. From then on a customer has eight rows per snapshot date at most, so
-    the rest runs in one partitioning by customer.
+    the rest runs in one partitioning by customer. Weekly counts compress so well that partitions
+    sized by their bytes would hold millions of lines; the number of lines sizes them instead.
     """
     lines = text.select(C.customer_key("customer_id", "position").alias("customer_id"),
                         C.date_or_default("data_date", as_of).alias("data_date"),
                         *[C.read_number(w).alias(w) for w in WEEK_FIELDS])
-    snapshots = lines.repartition("customer_id", "data_date").groupBy(
+    tasks = 1 + text.count() // LINES_PER_TASK
+    snapshots = lines.repartition(tasks, "customer_id", "data_date").groupBy(
         "customer_id", "data_date").agg(
         *[exact_sum(w).alias(w) for w in WEEK_FIELDS])
     last = len(WEEK_FIELDS) - 1
     weeks = F.array(*[F.struct(F.date_sub("data_date", 7 * (last - i)).alias("week_end"),
                                F.col(w).alias("uses")) for i, w in enumerate(WEEK_FIELDS)])
-    reports = (snapshots.repartition("customer_id")
+    reports = (snapshots.repartition(tasks, "customer_id")
                .select("customer_id", "data_date", F.explode(weeks).alias("_week"))
                .select("customer_id", "data_date", "_week.*").filter("uses IS NOT NULL"))
     series = reports.groupBy("customer_id", "week_end").agg(
-        F.max(F.struct("data_date", "uses")).alias("_latest")).select(
-        "customer_id", "week_end", F.col("_latest.uses").alias("uses"),
-        F.col("_latest.data_date").alias("reported_on"), F.unix_date("week_end").alias("_day"))
+        F.max_by("uses", "data_date").alias("uses"), F.max("data_date").alias("reported_on")
+    ).withColumn("_day", F.unix_date("week_end"))
     by_day = Window.partitionBy("customer_id").orderBy("_day")
 
     def earlier(days: int):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from renewal_health.config import FIELDS, WEEK_FIELDS
 from renewal_health.jobs import conform_jobs, extract_jobs, pool_jobs, upload_jobs, workbook_jobs
+from renewal_health.operators import use_series
 from renewal_health.operators.history import HISTORY_COLUMNS, build_history
 from renewal_health.operators.reconcile import reconcile_extracts, unmatched_lines
 from renewal_health.operators.restatements import report_restatements
@@ -69,6 +70,16 @@ def test_weekly_series_by_hand(spark):
         ("A", day(0), 6.0, DAYS[1], (11 - 5) / 5), ("ROW-4", DAYS[2], 0.0, DAYS[2], None)}
 
 
+def test_weekly_series_deals_out_by_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(use_series, "LINES_PER_TASK", 2)
+    rows = [{"position": k, "customer_id": f"C{k}", "data_date": "2026-06-06", "week_8": str(k)}
+            for k in range(40)]
+    series = weekly_use_series(text_lines(spark, rows), DAYS[2])
+    assert series.rdd.getNumPartitions() == 21
+    assert {(r["customer_id"], r["uses"]) for r in series.collect()} == {
+        (f"C{k}", float(k)) for k in range(40)}
+
+
 def test_weekly_series_of_an_extract(spark, small_dir):
     reports = defaultdict(lambda: defaultdict(float))
     for r in spark.read.parquet(f"{small_dir}/usage_extract.parquet").collect():
