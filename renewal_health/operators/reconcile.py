@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewal_health.functions.cleaning import read_date
-from renewal_health.operators.history import KEY, collapse_keys
-from renewal_health.operators.lines import featured_lines
+from renewal_health.operators.history import KEY, merged_keys, resolve_merge, text_parts
 
 COMPARED_EXACTLY = ("industry", "company_size", "ownership", "city_tier", "package_products",
                     "used_products")
@@ -28,8 +27,8 @@ def unmatched_lines(text: DataFrame) -> DataFrame:
 
 
 def _merged(text: DataFrame, side: str) -> DataFrame:
-    lines = featured_lines(text.filter(_missing_key().isNull()), F.lit(None).cast("date"))
-    merged = collapse_keys(lines, collapse="always")
+    parts = text_parts(text.filter(_missing_key().isNull()), None)
+    merged = resolve_merge(merged_keys(parts), F.lit(True))
     return merged.select(*KEY, F.struct(*COMPARED_EXACTLY, *COMPARED_NUMBERS).alias(side))
 
 
@@ -37,8 +36,8 @@ def reconcile_extracts(main: DataFrame, regional: DataFrame) -> DataFrame:
     """(customer_id, data_date, found_in, differing) over the keys of both extracts.
 
     Each extract (canonical text lines) is merged on its own. found_in is main, regional or
-    both; differing names the fields whose merged values disagree. The join reuses the
-    partitioning of the merges, so each extract is shuffled once.
+    both; differing names the fields whose merged values disagree. Only lines that share a key
+    are merged before the join; all others are cleaned where they are read.
     """
     both = _merged(main, "_main").join(_merged(regional, "_regional"), list(KEY), "full")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from renewal_health.config import FIELDS, WEEK_FIELDS
 from renewal_health.jobs import conform_jobs, extract_jobs, pool_jobs, upload_jobs, workbook_jobs
+from renewal_health.operators import history as H
 from renewal_health.operators import use_series
 from renewal_health.operators.history import HISTORY_COLUMNS, build_history
 from renewal_health.operators.reconcile import reconcile_extracts, unmatched_lines
@@ -144,6 +145,19 @@ def test_reconciled_extracts(spark, small_dir):
     assert same.count() and same.filter("found_in != 'both' OR size(differing) > 0").isEmpty()
 
 
+def test_reconciliation_merges_only_lines_that_share_a_key(spark, monkeypatch):
+    """Each side hands just the two lines of A to the merge, besides a few taken for repeats."""
+    merged = []
+    whole = H.key_parts
+    monkeypatch.setattr(H, "key_parts", lambda lines: merged.append(lines) or whole(lines))
+    rows = [{"position": k, "customer_id": f"C{k}" if k > 1 else "A", "data_date": "2026-06-06",
+             "used_products": "x,y", "use_times": "1"} for k in range(100)]
+    text = text_lines(spark, rows)
+    got = reconcile_extracts(text, text).collect()
+    assert len(got) == 99 and all(r["found_in"] == "both" and not r["differing"] for r in got)
+    assert len(merged) == 2 and all(2 <= lines.count() < 20 for lines in merged)
+
+
 def test_reconciliation_covers_every_line(spark, small_dir):
     found = conform_jobs.reconcile_extracts(spark, small_dir)
     assert found.groupBy("customer_id", "data_date").count().filter("count > 1").isEmpty()
