@@ -13,6 +13,7 @@ from renewal_health.jobs import extract_jobs, stream_jobs
 from renewal_health.jobs.common import RUN_DATE, main_extract_text
 from renewal_health.operators.history import (
     FIRST_LINE_FIELDS, add_parts, build_history, key_parts, merge_lines, merged_keys,
+    write_history,
 )
 from renewal_health.streaming.incremental import IncrementalHistory
 
@@ -99,6 +100,16 @@ def test_unreadable_log_is_an_error(spark, scratch):
         inc.log()
 
 
+def test_stored_keys_are_not_dealt_out_again(spark, scratch):
+    """Rows read by date are written by the tasks that read them: one file for each of them."""
+    spark.range(100).selectExpr("concat('C', id) AS customer_id", "date'2026-06-06' AS data_date"
+                                ).repartition(3).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows").repartition(3)
+    write_history(rows, f"{scratch}/kept", by_date=True)
+    write_history(rows, f"{scratch}/dealt")
+    assert [len(spark.read.parquet(f"{scratch}/{t}").inputFiles()) for t in ("kept", "dealt")] == [3, 1]
+
+
 def test_stream_equals_batch(spark, small_dir, scratch):
     streamed = stream_jobs.stream_history(spark, small_dir, root=f"{scratch}/stream")
     assert _same(streamed, extract_jobs.build_history(spark, small_dir))
