@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from renewal_health.functions import cleaning as C
+from renewal_health.functions.scoring import exact_sum, exact_value
 from renewal_health.operators.history import build_history
 from renewal_health.plans.goals import snap_window
 from renewal_health.plans.questions import route_questions
@@ -148,3 +149,13 @@ def test_question_routing(spark):
     got = {r["id"]: (r["dimension"], r["template"]) for r in route_questions(qs).collect()}
     assert got == {1: ("industry", "overview"), 2: ("company_size", "risk"),
                    3: ("renewal_type", "risk"), 4: ("active_type", "overview")}
+
+
+def test_exact_value_is_the_exact_sum_of_one_value(spark):
+    values = [0.0, -0.0, 1 / 3, -2 / 3, 0.1, 0.09999999999999999, 1 / 29, 1 / 997, 1e-12, 3e-19,
+              77.0, 1e17 + 16, 1e25, -1e300, float("inf"), float("nan"), None]
+    rows = spark.createDataFrame(list(enumerate(values)), "id long, v double")
+    got = rows.groupBy("id").agg(exact_sum("v").alias("sum"), F.first("v").alias("v")).select(
+        "id", F.col("sum").cast("string").alias("sum"), exact_value("v").cast("string").alias("one"))
+    for r in got.collect():
+        assert r["one"] == r["sum"], values[r["id"]]
