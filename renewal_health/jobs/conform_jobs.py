@@ -64,7 +64,7 @@ def conform_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, MAIN_EXTRACT) + "+" + table_path(data_dir, REGIONAL_EXTRACT)
     return stored_history(
         spark, source, RUN_DATE, "conformed",
-        lambda: build_large_history(conformed_text(spark, data_dir), RUN_DATE))
+        lambda: build_large_history(conformed_text(spark, data_dir), RUN_DATE), by_date=True)
 
 
 def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

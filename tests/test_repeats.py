@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from renewal_health.jobs.common import RUN_DATE, main_extract_text
+from renewal_health.jobs.conform_jobs import conform_extracts, conformed_text
 from renewal_health.operators.history import (
     add_parts, build_history, build_large_history, key_parts, merged_keys, text_parts,
 )
@@ -53,3 +54,20 @@ def test_single_lines_are_not_shuffled_by_key(spark, small_dir):
     lines = featured_lines(text, RUN_DATE)
     earlier, later = (key_parts(lines.filter(f"position % 2 = {k}")) for k in (0, 1))
     assert _same(merged_keys(add_parts(earlier, later)), merged_keys(key_parts(lines)))
+
+
+@pytest.fixture()
+def hints(spark, monkeypatch):
+    """The names of all hints given to data frames during a test."""
+    frame, names = type(spark.range(1)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, name, *more: (
+        names.append(name), hint(df, name, *more))[1])
+    return names
+
+
+def test_conformed_history_is_written_where_its_lines_are_read(spark, small_dir, hints):
+    folder = f"{small_dir}/."  # written like this, it has no stored history yet
+    stored = conform_extracts(spark, folder)
+    assert "rebalance" not in hints
+    assert _same(stored, build_history(conformed_text(spark, folder), RUN_DATE))
