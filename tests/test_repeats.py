@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from renewal_health.jobs.common import RUN_DATE, main_extract_text
+from renewal_health.jobs.common import RUN_DATE, main_extract_text, main_history
 from renewal_health.jobs.conform_jobs import conform_extracts, conformed_text
 from renewal_health.operators.history import (
     add_parts, build_history, build_large_history, key_parts, merged_keys, text_parts,
@@ -71,3 +72,11 @@ def test_conformed_history_is_written_where_its_lines_are_read(spark, small_dir,
     stored = conform_extracts(spark, folder)
     assert "rebalance" not in hints
     assert _same(stored, build_history(conformed_text(spark, folder), RUN_DATE))
+
+
+def test_main_history_is_written_where_its_lines_are_read(spark, small_dir, hints):
+    day = dt.date(2026, 6, 21)  # a run date without a stored history
+    stored = main_history(spark, small_dir, day)
+    text = main_extract_text(spark, small_dir).drop("extracted_at")
+    assert "rebalance" not in hints
+    assert _same(stored, build_history(text, day))
